@@ -50,16 +50,19 @@ def ordered(latest: DataFrame) -> DataFrame:
     return latest.orderBy("country", "year", "file_name")
 
 
-def present_files(persons: DataFrame, area: DataFrame) -> DataFrame:
-    """Distinct module files that hold at least one row, with their module kind."""
-    return persons.select("source_file").union(area.select("source_file")).distinct()
-
-
 def resolve_modules(latest: DataFrame, persons: DataFrame, area: DataFrame) -> DataFrame:
-    """Name each chosen survey's area file and person file (ALL, else GPWG, else none)."""
-    files = broadcast_if_small(present_files(persons, area))
+    """Name each chosen survey's area file and person file (ALL, else GPWG, else none).
+
+    A file is present when its module table holds a row for it.  The module
+    tables are first reduced to their distinct file names (partial aggregation
+    leaves one row per file and partition).  That table is bounded by the
+    number of files; adaptive execution measures it after the aggregation and
+    broadcasts it when it is small.
+    """
+    person_files = persons.select("source_file").distinct()
+    area_files = area.select("source_file").distinct()
 
-    def attach(df, suffix, name):
+    def attach(df, files, suffix, name):
         f = files.select(F.col("source_file").alias(name))
         return df.join(f, F.concat(df["stem"], F.lit(suffix)) == f[name], "left")
 
@@ -67,9 +70,9 @@ def resolve_modules(latest: DataFrame, persons: DataFrame, area: DataFrame) -> D
         "stem", F.col("country_code").alias("code"), F.col("survey_year").alias("year"),
         F.col("survey_acronym").alias("survname"),
     )
-    cands = attach(cands, "SPAT.dta", "spat_file")
-    cands = attach(cands, "ALL.dta", "_all")
-    cands = attach(cands, "GPWG.dta", "_gpwg")
+    cands = attach(cands, area_files, "SPAT.dta", "spat_file")
+    cands = attach(cands, person_files, "ALL.dta", "_all")
+    cands = attach(cands, person_files, "GPWG.dta", "_gpwg")
     return cands.select(
         "stem", "code", "year", "survname", "spat_file",
         F.coalesce("_all", "_gpwg").alias("person_file"),

@@ -65,7 +65,7 @@ _HEAD = ",\n    ".join(
     f"arg_min_null({c}, line_no) FILTER (WHERE relationharm = 1) AS {c}" for c in K.HEAD_ATTRIBUTES
 )
 
-HOUSEHOLDS_CTE = P.HARMONISED_PERSONS_CTE + f""",
+HOUSEHOLDS_BODY = f""",
 households AS (
   SELECT source_file, hhid, {", ".join(K.HOUSEHOLD_CONSTANTS)},
     count(*) AS members, avg(welfare) AS welfare, sum(weight) AS weight,
@@ -95,6 +95,8 @@ hh_flagged AS (
   SELECT *, CAST(welf_ppp_2021 < 3.00 AS INTEGER) AS poor_300ln FROM hh_outcomes
 )"""
 
+HOUSEHOLDS_CTE = P.HARMONISED_PERSONS_CTE + HOUSEHOLDS_BODY
+
 HOUSEHOLD_TOTALS_SQL = "WITH" + HOUSEHOLDS_CTE + """
 SELECT source_file, hhid, urban, hhsize, members, welfare, weight, t_wage_total, laborincome, cellphone
 FROM households"""
