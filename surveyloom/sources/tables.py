@@ -26,13 +26,23 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy access to the input tables under one folder."""
+    """Lazy access to the input tables under one folder.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``overrides`` replaces named tables with given DataFrames, for example the
+    catalog rows that have arrived so far on a stream.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, overrides: dict | None = None):
         self.spark = spark
         self.root = root
+        self.overrides = dict(overrides or {})
 
     def __getattr__(self, name: str) -> DataFrame:
+        if name in self.__dict__.get("overrides", {}):
+            return self.overrides[name]
         if name in TABLE_NAMES:
             return read_table(self.spark, self.root, name)
         raise AttributeError(name)
+
+    def schema(self, name: str):
+        return read_table(self.spark, self.root, name).schema
