@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
+from ..session import work_dir
+
 LOCATION_KEYS = ("code", "year", "loc_id")
 
 
@@ -117,6 +119,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     result is checkpointed, so lineage stays short and a lost executor only
     recomputes the current round.
     """
+    work_dir(nodes.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.filter(F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = nodes.select("id", F.col("id").alias("label")).distinct().checkpoint()

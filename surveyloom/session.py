@@ -9,6 +9,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+# Folders made for local sessions whose settings cannot be changed at runtime.
+_LOCAL_DIRS: dict[int, str] = {}
 
 
 def build_session(master: str = "local[*]", app: str = "surveyloom", shuffle_partitions: int = 8,
@@ -44,13 +46,16 @@ def work_dir(spark: SparkSession) -> str:
     this function only reads it.  When it is unset and Spark runs in local mode
     (tests, a laptop), a fresh folder is created and recorded in the setting.
     """
-    current = spark.conf.get(CHECKPOINT_KEY, None)
+    current = spark.conf.get(CHECKPOINT_KEY, None) or _LOCAL_DIRS.get(id(spark))
     if not current:
         master = spark.sparkContext.master
         if not master.startswith("local"):
             raise RuntimeError(f"{CHECKPOINT_KEY} must name a shared folder on a cluster")
         current = tempfile.mkdtemp(prefix="surveyloom-")
-        spark.conf.set(CHECKPOINT_KEY, current)
+        try:
+            spark.conf.set(CHECKPOINT_KEY, current)
+        except Exception:
+            _LOCAL_DIRS[id(spark)] = current
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(os.path.join(current, "rdd-checkpoints"))
     return current
