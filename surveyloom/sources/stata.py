@@ -1,0 +1,63 @@
+"""Ingest of per-survey Stata module files with differing schemas.
+
+Files are listed and read as binary content by Spark (one file per row, and
+large files get a task of their own), then decoded inside the tasks with
+pandas.  Each output row is tagged with its file name and its position in the
+file.  Columns are aligned by name to a requested schema: a column absent from
+a file is NULL, and columns outside the schema are dropped, so surveys with
+different layouts land in one table.  Stata has no NULL text and codes
+missing numbers as NaN; both empty strings and NaN become NULL on the way in,
+because a NaN would compare true in ``NaN >= 3`` and set flags wrongly.
+"""
+
+from __future__ import annotations
+
+import io
+import os
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+
+
+def _decode(content: bytes, path: str, fields: list[tuple[str, str]]) -> pd.DataFrame:
+    raw = pd.read_stata(io.BytesIO(content), convert_categoricals=False, convert_dates=True,
+                        preserve_dtypes=False)
+    out = {"source_file": [os.path.basename(path)] * len(raw), "position": np.arange(1, len(raw) + 1, dtype="int64")}
+    for name, kind in fields:
+        if name not in raw.columns:
+            out[name] = pd.Series([None] * len(raw), dtype="object")
+            continue
+        col = raw[name]
+        if kind == "string":
+            col = col.astype("object").where(col.notna(), None)
+            col = col.map(lambda v: None if v is None or v == "" else str(v))
+        else:
+            col = pd.to_numeric(col, errors="coerce")
+            col = col.astype("float64").where(np.isfinite(col.astype("float64")), np.nan)
+        out[name] = col
+    return pd.DataFrame(out)
+
+
+def read_modules(spark: SparkSession, path: str, schema: StructType, pattern: str = "*.dta") -> DataFrame:
+    """All Stata files under ``path`` (searched recursively) as one table with ``schema``'s columns.
+
+    ``source_file`` (the file name) and ``position`` (1 for the first row) are added in front.
+    """
+    schema = StructType([f for f in schema.fields if f.name not in ("source_file", "position")])
+    fields = [(f.name, "string" if isinstance(f.dataType, StringType) else "number") for f in schema.fields]
+    wide = StructType([StructField("source_file", StringType()), StructField("position", LongType())] + [
+        StructField(f.name, StringType() if k == "string" else DoubleType())
+        for f, (_, k) in zip(schema.fields, fields)])
+
+    def decode(batches):
+        for pdf in batches:
+            for p, content in zip(pdf["path"], pdf["content"]):
+                yield _decode(content, p, fields)
+
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
+             .option("recursiveFileLookup", "true").load(path).select("path", "content"))
+    decoded = files.mapInPandas(decode, wide)
+    return decoded.select("source_file", "position",
+                          *[decoded[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
