@@ -4,9 +4,9 @@ Weighted quantiles.  Values are first grouped into narrow logarithmic buckets
 per group (a bucket spans a relative width of ``eps``), so the per-group table
 that needs an ordered pass has at most a few hundred thousand rows however
 many persons a survey holds.  The largest value of a bucket has an exactly
-known weighted share, the cumulative weight through that bucket.  When the
-bucket crossing a target probability holds more weight than the tolerance
-allows, only that bucket's rows are revisited, value by value.
+known weighted share, the cumulative weight through that bucket.  When neither
+the bucket crossing a target probability nor the one before it ends within the
+tolerance, only the crossing bucket's rows are revisited, value by value.
 
 Distinct counts.  A HyperLogLog++ sketch (``approx_count_distinct``) per group,
 with an exact count for groups whose estimate is small, where a sketch's
@@ -29,19 +29,32 @@ def _bucket_key(v, eps: float):
     return F.when(v > 0, pos).when(v < 0, neg).otherwise(F.lit(0)).cast("long")
 
 
+def _closer(lo_value, lo_share, hi_value, hi_share, p):
+    """The value whose weighted share is nearer ``p``; the upper one on ties or when no lower one exists."""
+    use_lo = lo_value.isNotNull() & ((p - lo_share) < (hi_share - p))
+    return F.when(use_lo, lo_value).otherwise(hi_value)
+
+
 def weighted_quantiles(df: DataFrame, by: str, value: str, weight: str, probs, tolerance: float = 0.01,
                        eps: float = 1e-4) -> DataFrame:
     """Per ``by`` group and probability p, a value whose weighted share of rows at or below it is within
     ``tolerance`` of p.  Returns ``(by, decile, value)`` with ``decile`` numbering ``probs`` from 1.
 
+    For each p the two values around it are compared: the last one whose share is below p and the first
+    one whose share reaches p; the nearer one is returned.  When no value is within the tolerance (one
+    value holds more weight than it allows), this is still the best available value.
     Rows must have a non-NULL value and a positive weight.
     """
     v, w = F.col(value), F.col(weight)
     keyed = df.select(F.col(by), v.alias("_v"), w.alias("_w"), _bucket_key(v, eps).alias("_k"))
     buckets = keyed.groupBy(by, "_k").agg(F.sum("_w").alias("_bw"), F.max("_v").alias("_vmax"))
-    upto = Window.partitionBy(by).orderBy("_k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    buckets = buckets.withColumn("_cum", F.sum("_bw").over(upto)).withColumn(
-        "_tot", F.sum("_bw").over(Window.partitionBy(by)))
+    order = Window.partitionBy(by).orderBy("_k")
+    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    buckets = (
+        buckets.withColumn("_cum", F.sum("_bw").over(upto))
+        .withColumn("_tot", F.sum("_bw").over(Window.partitionBy(by)))
+        .withColumn("_prev_vmax", F.lag("_vmax").over(order))
+    )
     buckets = buckets.withColumn("_lo", (F.col("_cum") - F.col("_bw")) / F.col("_tot")).withColumn(
         "_hi", F.col("_cum") / F.col("_tot"))
     targets = F.array(*[F.struct(F.lit(i + 1).alias("decile"), F.lit(float(p)).alias("p"))
@@ -51,18 +64,26 @@ def weighted_quantiles(df: DataFrame, by: str, value: str, weight: str, probs, t
         .select("*", F.col("_t.decile").alias("decile"), F.col("_t.p").alias("p")).drop("_t")
         .filter((F.col("_lo") < F.col("p")) & (F.col("_hi") >= F.col("p")))
     )
-    close = hits.filter(F.col("_hi") - F.col("p") <= F.lit(tolerance)).select(by, "decile", F.col("_vmax").alias("value"))
-    wide = hits.filter(F.col("_hi") - F.col("p") > F.lit(tolerance)).select(
-        by, "_k", "decile", "p", (F.col("_cum") - F.col("_bw")).alias("_before"), "_tot")
+    p = F.col("p")
+    settled = (F.col("_hi") - p <= F.lit(tolerance)) | (p - F.col("_lo") <= F.lit(tolerance))
+    close = hits.filter(settled).select(
+        by, "decile", _closer(F.col("_prev_vmax"), F.col("_lo"), F.col("_vmax"), F.col("_hi"), p).alias("value"))
+    wide = hits.filter(~settled).select(
+        by, "_k", "decile", "p", "_prev_vmax", (F.col("_cum") - F.col("_bw")).alias("_before"), "_tot")
     values = keyed.join(wide.select(by, "_k").distinct(), [by, "_k"], "left_semi").groupBy(by, "_k", "_v").agg(
         F.sum("_w").alias("_vw"))
-    within = Window.partitionBy(by, "_k").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    values = values.withColumn("_run", F.sum("_vw").over(within))
-    refined = (
-        values.join(wide, [by, "_k"])
-        .filter((F.col("_before") + F.col("_run")) / F.col("_tot") >= F.col("p"))
-        .groupBy(by, "decile").agg(F.min("_v").alias("value"))
-    )
+    within = Window.partitionBy(by, "_k").orderBy("_v")
+    values = values.withColumn("_run", F.sum("_vw").over(within.rowsBetween(Window.unboundedPreceding,
+                                                                             Window.currentRow)))
+    values = values.withColumn("_prev_v", F.lag("_v").over(within))
+    crossed = values.join(wide, [by, "_k"]).select(
+        "*", ((F.col("_before") + F.col("_run")) / F.col("_tot")).alias("_share_hi"),
+        ((F.col("_before") + F.col("_run") - F.col("_vw")) / F.col("_tot")).alias("_share_lo"),
+    ).filter((F.col("_share_lo") < p) & (F.col("_share_hi") >= p))
+    refined = crossed.select(
+        by, "decile",
+        _closer(F.coalesce(F.col("_prev_v"), F.col("_prev_vmax")), F.col("_share_lo"), F.col("_v"),
+                F.col("_share_hi"), p).alias("value"))
     return close.unionByName(refined).select(by, F.col("decile").cast("int").alias("decile"), "value")
 
 
