@@ -8,6 +8,8 @@ Layout of an output folder ``out``:
 * ``cells/code=../year=..``: the cell rows of each published survey;
 * ``failures/run={id}``: the failure log of each run, one CSV file;
 * ``dictionary``: the variable dictionary the tables follow;
+* ``availability/{persons,households}``: per survey and column, whether the
+  column holds any usable value, so readers can drop a survey's empty columns;
 * ``registry/v={n}``: registry versions (see ``operators.registry``);
 * ``_staging/run={id}``: complete persons of the chosen files, landed once so
   that gates and outputs read a materialised table rather than recomputing
@@ -159,6 +161,21 @@ class SurveyRun:
         hh = hh.withColumn("code", F.col("_code")).withColumn("year", F.col("_year"))
         return hh.join(self._names(), "code", "left")
 
+    def write_availability(self, table: str) -> None:
+        """Per survey and column of a published table, whether the column holds any usable value.
+
+        A partitioned table has one schema for all surveys, so a survey's empty
+        columns stay in its partition as NULL; readers drop them using this
+        table.  Only this run's surveys are recomputed.
+        """
+        df = self.spark.read.parquet(f"{self.out}/{table}").join(
+            self.log.filter(F.col("check").isNull()).select("code", "year"), ["code", "year"], "left_semi")
+        keyed = df.withColumn("survey", F.concat_ws("_", "code", F.col("year").cast("string")))
+        avail = conform.column_availability(keyed, by="survey", skip=("survey",))
+        avail = avail.withColumn("code", F.substring_index("survey", "_", 1)).withColumn(
+            "year", F.substring_index("survey", "_", -1).cast("int")).drop("survey")
+        write_partitioned(avail, f"{self.out}/availability/{table}")
+
     # -- the run ------------------------------------------------------------
 
     def run(self, register: bool = True) -> DataFrame:
@@ -174,6 +191,8 @@ class SurveyRun:
                           f"{self.out}/persons")
         write_partitioned(conform_to_dictionary(self.household_table(staged, published), columns, keep=()),
                           f"{self.out}/households")
+        for table in ("persons", "households"):
+            self.write_availability(table)
         cells, _ = cells_for_surveys(published.select("code", "year").distinct(), self.t.h3_cells)
         write_partitioned(cells, f"{self.out}/cells")
         self.t.variable_list.coalesce(1).write.mode("overwrite").parquet(f"{self.out}/dictionary")
