@@ -117,7 +117,7 @@ WITH codes AS (SELECT DISTINCT country_code AS code FROM survey_catalog WHERE co
 first_names AS (SELECT code, arg_min_null(countryname, line_no) AS countryname FROM price_factors GROUP BY code)
 SELECT c.code, f.countryname FROM codes c LEFT JOIN first_names f ON c.code = f.code"""
 
-REGISTERED_CTE = LATEST_VERSIONS_CTE + """,
+REGISTERED_BODY = """,
 registered AS (
   SELECT l.stem, l.country_code AS code, l.survey_year AS year, l.survey_acronym AS survname,
     CASE WHEN EXISTS (SELECT 1 FROM survey_registry r WHERE r.code = l.country_code AND r.year = l.survey_year
@@ -125,9 +125,11 @@ registered AS (
   FROM latest l
 )"""
 
+REGISTERED_CTE = LATEST_VERSIONS_CTE + REGISTERED_BODY
+
 SKIP_REGISTERED_SURVEYS_SQL = "WITH" + REGISTERED_CTE + " SELECT * FROM registered"
 
-CELL_MATCHES_CTE = LATEST_VERSIONS_CTE + """,
+CELL_MATCHES_BODY = """,
 cell_surveys AS (SELECT DISTINCT country_code AS code, survey_year AS year FROM latest),
 cell_files AS (SELECT DISTINCT source_path, regexp_extract(source_path, '([^/]*)$', 1) AS base FROM h3_cells),
 cell_matches AS (
@@ -139,6 +141,8 @@ cell_matches AS (
   GROUP BY s.code, s.year
 )"""
 
+CELL_MATCHES_CTE = LATEST_VERSIONS_CTE + CELL_MATCHES_BODY
+
 CELL_FILE_MATCHES_SQL = "WITH" + CELL_MATCHES_CTE + " SELECT * FROM cell_matches"
 
 SURVEYED_WEATHER_FILES_SQL = """

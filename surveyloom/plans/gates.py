@@ -264,3 +264,59 @@ SELECT source_file, level, rate, official, fails FROM reconciled"""
 OFFICIAL_RATE_GAPS_SQL = "WITH" + RECONCILED_CTE + """
 SELECT source_file, level, rate, official, rate - official AS gap, abs(rate - official) AS abs_gap
 FROM reconciled WHERE has_official"""
+
+# The failure log without its free-text detail column: the first failing check of each candidate.
+FAILED_CHECKS_SQL = "WITH" + CP.RESOLVED_MODULES_CTE + CP.REGISTERED_BODY + CP.CELL_MATCHES_BODY + "," + \
+    RECONCILED_CTE + """,
+month_gate AS (
+  SELECT source_file, CAST(count(*) FILTER (WHERE int_month IS NULL) / count(*) > 0.5 AS INTEGER) AS fails
+  FROM area_module GROUP BY source_file
+),
+pid_gate AS (
+  SELECT source_file, CAST(count(*) FILTER (WHERE c > 1) > 0 AS INTEGER) AS fails FROM (
+    SELECT p.source_file, p.pid, count(*) AS c FROM complete p
+    LEFT JOIN area_module a ON a.source_file = p.sid || 'SPAT.dta' AND a.hhid = p.hhid
+    GROUP BY p.source_file, p.pid)
+  GROUP BY source_file
+),
+hhid_gate AS (
+  SELECT source_file, CAST(count(*) FILTER (WHERE c > 1) > 0 AS INTEGER) AS fails
+  FROM (SELECT source_file, hhid, count(*) AS c FROM households GROUP BY source_file, hhid) GROUP BY source_file
+),
+cand AS (
+  SELECT stem, min(country) AS country, min(year) AS cat_year, min(file_name) AS file_name,
+    any_value(country_code) AS code, any_value(survey_year) AS year, any_value(survey_acronym) AS survname
+  FROM latest GROUP BY stem
+),
+checked AS (
+  SELECT c.*,
+    CASE WHEN reg.registered = 1 THEN 'registered'
+         WHEN res.spat_file IS NULL THEN 'spat_missing'
+         WHEN mg.fails = 1 THEN 'interview_month'
+         WHEN res.person_file IS NULL THEN 'module_missing'
+         WHEN pg.fails = 1 THEN 'duplicate_pid'
+         WHEN ri.fails = 1 THEN 'person_headcount'
+         WHEN hg.fails = 1 THEN 'duplicate_hhid'
+         WHEN rh.fails = 1 THEN 'household_headcount'
+         WHEN coalesce(cm.status, 'missing') <> 'ok' THEN 'h3_missing' END AS first_check
+  FROM cand c
+  LEFT JOIN (SELECT stem, max(registered) AS registered FROM registered GROUP BY stem) reg USING (stem)
+  LEFT JOIN (SELECT stem, any_value(spat_file) AS spat_file, any_value(person_file) AS person_file
+             FROM resolved GROUP BY stem) res USING (stem)
+  LEFT JOIN month_gate mg ON mg.source_file = res.spat_file
+  LEFT JOIN pid_gate pg ON pg.source_file = res.person_file
+  LEFT JOIN reconciled ri ON ri.source_file = res.person_file AND ri.level = 'ind'
+  LEFT JOIN hhid_gate hg ON hg.source_file = res.person_file
+  LEFT JOIN reconciled rh ON rh.source_file = res.person_file AND rh.level = 'hh'
+  LEFT JOIN cell_matches cm ON cm.code = c.code AND cm.year = c.year
+),
+ranked AS (
+  SELECT *, count(*) FILTER (WHERE first_check IS NULL) OVER (
+      PARTITION BY code, year ORDER BY country, cat_year, file_name, stem
+      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier
+  FROM checked
+)
+SELECT stem AS sid, code, year, survname,
+  coalesce(first_check, CASE WHEN earlier > 0 THEN 'duplicate_survey' END) AS "check"
+FROM ranked
+WHERE coalesce(first_check, CASE WHEN earlier > 0 THEN 'duplicate_survey' END) IS NOT NULL"""
