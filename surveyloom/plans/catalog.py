@@ -76,7 +76,7 @@ def surveyed_weather_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL
+# The same results stated in SQL, for the tests
 # ---------------------------------------------------------------------------
 
 SPAT_CATALOG_SQL = "SELECT * FROM survey_catalog WHERE collection = 'GMD' AND module = 'SPAT'"

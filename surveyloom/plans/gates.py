@@ -215,7 +215,7 @@ def survey_failure_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL
+# The same results stated in SQL, for the tests
 # ---------------------------------------------------------------------------
 
 INTERVIEW_MONTH_GATE_SQL = """

@@ -58,7 +58,7 @@ def household_outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL
+# The same results stated in SQL, for the tests
 # ---------------------------------------------------------------------------
 
 _HEAD = ",\n    ".join(

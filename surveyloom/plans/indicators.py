@@ -183,7 +183,7 @@ def distinct_households_approx(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL
+# The same results stated in SQL, for the tests
 # ---------------------------------------------------------------------------
 
 

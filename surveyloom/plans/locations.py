@@ -91,7 +91,7 @@ def prepare_locations(spark: SparkSession, root: str, out: str | None = None) ->
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL
+# The same results stated in SQL, for the tests
 # ---------------------------------------------------------------------------
 
 VERTICES_CTE = r"""

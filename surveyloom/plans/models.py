@@ -74,7 +74,7 @@ def weather_interaction_models(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL
+# The same results stated in SQL, for the tests
 # ---------------------------------------------------------------------------
 
 WELFARE_WEATHER_REGRESSION_SQL = "WITH" + HP.HOUSEHOLDS_CTE + "," + WP.LOCATION_WEATHER_CTE + """,

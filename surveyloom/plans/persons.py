@@ -159,7 +159,7 @@ def dictionary_schema(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL.  Common table expressions shared by the statements below.
+# The same results stated in SQL, for the tests.  Common table expressions shared below.
 # ---------------------------------------------------------------------------
 
 HARMONISED_PERSONS_CTE = r"""

@@ -65,7 +65,7 @@ def household_weather_at_interview(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL
+# The same results stated in SQL, for the tests
 # ---------------------------------------------------------------------------
 
 STAGED_WEATHER_SQL = """

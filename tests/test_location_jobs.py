@@ -1,4 +1,4 @@
-"""Location and weather jobs compared with their reference SQL in DuckDB."""
+"""Location and weather jobs compared with the same results stated in SQL, run in DuckDB."""
 
 from __future__ import annotations
 

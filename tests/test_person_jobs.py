@@ -1,4 +1,4 @@
-"""Person and household jobs compared with their reference SQL in DuckDB."""
+"""Person and household jobs compared with the same results stated in SQL, run in DuckDB."""
 
 from __future__ import annotations
 
