@@ -142,7 +142,8 @@ def repeated_windows(spark: SparkSession, docs: DataFrame, kind: Repeats) -> Dat
     """(doc_id, start, n): runs of n repeated windows; a run may come in pieces."""
     docs = docs.where("doc_id IS NOT NULL")
     anchored = _anchored(docs, kind)
-    twice = anchored.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Written before the join, so that Spark can split an anchor that holds many of the rows.
+    twice = landed(spark, anchored.groupBy("anchor").count().where("count > 1").select("anchor"), "repeat-anchors")
     candidates = landed(spark, anchored.join(twice, "anchor", "left_semi"), "repeat-candidates")
     distinct = landed(spark, candidates.groupBy("anchor", "unit").agg(
         F.min(F.struct("doc_id", "start")).alias("first"), F.first("n").alias("n"), F.count("*").alias("copies")), "repeat-units")
@@ -150,7 +151,8 @@ def repeated_windows(spark: SparkSession, docs: DataFrame, kind: Repeats) -> Dat
     copies = candidates.join(copied, ["anchor", "unit"])
     if kind.earlier:
         copies = copies.where(F.struct("doc_id", "start") != F.col("first"))
-    shared = distinct.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("n").alias("windows")).where("kinds > 1")
+    shared = landed(spark, distinct.groupBy("anchor").agg(
+        F.count("*").alias("kinds"), F.sum("n").alias("windows")).where("kinds > 1"), "shared-anchors")
     open_units = distinct.join(shared, "anchor").select(
         "anchor", "first.*", "n", (F.col("windows") > HOT_WINDOWS).alias("hot"))
     cut = landed(spark, _cut(docs, open_units, kind), "repeat-texts")
@@ -186,7 +188,8 @@ def repeated_windows(spark: SparkSession, docs: DataFrame, kind: Repeats) -> Dat
                  pa.array((batch.column("start").to_numpy()[row] + offset).astype(np.int32))], ["name", "doc_id", "start"])
 
     spelled = cut.where("hot").mapInArrow(spell, "name long, doc_id long, start int")
-    named = spelled.groupBy("name").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("c")).where("c > 1")
+    named = landed(spark, spelled.groupBy("name").agg(
+        F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("c")).where("c > 1"), "hot-windows")
     hot = spelled.join(named, "name")
     if kind.earlier:
         hot = hot.where(F.struct("doc_id", "start") != F.col("first"))
