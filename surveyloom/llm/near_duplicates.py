@@ -206,7 +206,8 @@ def duplicate_classes(spark: SparkSession, docs: DataFrame, similarity: float =
     first = landed(spark, rows.groupBy("key", "key2").agg(
         F.min_by(F.struct("doc_id", "bands", "slots"), "doc_id").alias("x")).select("x.*"), "distinct-texts")
     buckets = first.select("doc_id", F.explode("bands").alias("bucket"), "slots")
-    leaders = buckets.groupBy("bucket").agg(F.min(F.struct("doc_id", "slots")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    leaders = landed(spark, buckets.groupBy("bucket").agg(
+        F.min(F.struct("doc_id", "slots")).alias("first"), F.count("*").alias("n")).where("n > 1"), "bucket-leaders")
     shared = landed(spark, buckets.join(leaders, "bucket").select("bucket", "doc_id", "slots", "first"), "band-buckets")
     star = _alike(shared.where(F.col("doc_id") != F.col("first.doc_id")).select(
         F.col("first.doc_id").alias("a"), F.col("doc_id").alias("b"), F.col("first.slots").alias("slots_a"),
