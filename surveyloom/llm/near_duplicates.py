@@ -149,7 +149,7 @@ def agreement(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return ((a == b).mean(axis=-1) - 1 / 256) * 256 / 255
 
 
-def _alike(pairs: DataFrame) -> DataFrame:
+def _alike(pairs: DataFrame, slots: DataFrame) -> DataFrame:
     """The (a, b) pairs whose signatures agree well enough to be worth a look at the texts."""
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,21 +157,23 @@ def _alike(pairs: DataFrame) -> DataFrame:
             a, b = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(-1, SLOTS) for k in (2, 3))
             yield batch.select([0, 1]).filter(pa.array(agreement(a, b) >= MIN_AGREEMENT))
 
-    return pairs.select("a", "b", "slots_a", "slots_b").mapInArrow(check, "a long, b long").distinct()
+    left = slots.select(F.col("doc_id").alias("a"), F.col("slots").alias("slots_a"))
+    right = slots.select(F.col("doc_id").alias("b"), F.col("slots").alias("slots_b"))
+    return pairs.join(right, "b").join(left, "a").select("a", "b", "slots_a", "slots_b").mapInArrow(check, "a long, b long")
 
 
-def _across(members: DataFrame) -> DataFrame:
+def _across(spark: SparkSession, members: DataFrame, slots: DataFrame) -> DataFrame:
     """Alike pairs of one band bucket that no chain of links joins yet.
 
-    `members` has bucket, doc_id, slots and component.  A large bucket is cut into blocks, and
+    `members` has bucket, doc_id and component.  A large bucket is cut into blocks, and
     each pair of blocks is one group, so no group holds more than two blocks.
     """
-    sizes = members.groupBy("bucket").agg(
-        F.count("*").alias("n"), F.min("component").alias("c0"), F.max("component").alias("c1")).where("c0 != c1")
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    blocks = F.ceil(F.count("*") / BLOCK).cast("int")
+    sizes = landed(spark, members.groupBy("bucket").agg(
+        blocks.alias("blocks"), F.min("component").alias("c0"), F.max("component").alias("c1")).where("c0 != c1"), "open-buckets")
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     spread = (
-        members.join(sizes.select("bucket", blocks.alias("blocks")), "bucket").withColumn("own", own)
+        members.join(sizes.select("bucket", "blocks"), "bucket").join(slots, "doc_id").withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "doc_id",
                 "component", "slots")
@@ -205,20 +207,20 @@ def duplicate_classes(spark: SparkSession, docs: DataFrame, similarity: float =
     rows = landed(spark, fingerprints(docs), "signatures")
     first = landed(spark, rows.groupBy("key", "key2").agg(
         F.min_by(F.struct("doc_id", "bands", "slots"), "doc_id").alias("x")).select("x.*"), "distinct-texts")
-    buckets = first.select("doc_id", F.explode("bands").alias("bucket"), "slots")
+    buckets = first.select("doc_id", F.explode("bands").alias("bucket"))
     leaders = landed(spark, buckets.groupBy("bucket").agg(
-        F.min(F.struct("doc_id", "slots")).alias("first"), F.count("*").alias("n")).where("n > 1"), "bucket-leaders")
-    shared = landed(spark, buckets.join(leaders, "bucket").select("bucket", "doc_id", "slots", "first"), "band-buckets")
-    star = _alike(shared.where(F.col("doc_id") != F.col("first.doc_id")).select(
-        F.col("first.doc_id").alias("a"), F.col("doc_id").alias("b"), F.col("first.slots").alias("slots_a"),
-        F.col("slots").alias("slots_b")))
+        F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1"), "bucket-leaders")
+    shared = landed(spark, buckets.join(leaders, "bucket").select("bucket", "doc_id", "first"), "band-buckets")
+    slots = first.select("doc_id", "slots")
+    star = _alike(shared.where(F.col("doc_id") != F.col("first")).select(
+        F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct(), slots)
     texts = landed(spark, docs.select("doc_id", "text").join(
         shared.select("doc_id").distinct(), "doc_id", "left_semi"), "bucket-texts")
     links = landed(spark, verified(star, texts, similarity), "links")
     parts = connected_components(spark, links, "a", "b")
-    known = shared.select("bucket", "doc_id", "slots").join(parts, F.col("doc_id") == F.col("node"), "left").select(
-        "bucket", "doc_id", "slots", F.coalesce("component", "doc_id").alias("component"))
-    more = landed(spark, verified(_across(known), texts, similarity), "links")
+    known = shared.select("bucket", "doc_id").join(parts, F.col("doc_id") == F.col("node"), "left").select(
+        "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    more = landed(spark, verified(_across(spark, known, slots), texts, similarity), "links")
     if not more.isEmpty():
         parts = connected_components(spark, links.union(more), "a", "b")
     names = first.join(parts, F.col("doc_id") == F.col("node"), "left").select(
