@@ -162,37 +162,53 @@ def _alike(pairs: DataFrame, slots: DataFrame) -> DataFrame:
     return pairs.join(right, "b").join(left, "a").select("a", "b", "slots_a", "slots_b").mapInArrow(check, "a long, b long")
 
 
-def _across(spark: SparkSession, members: DataFrame, slots: DataFrame) -> DataFrame:
-    """Alike pairs of one band bucket that no chain of links joins yet.
+def _across(spark: SparkSession, members: DataFrame, first: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Links between members of one band bucket that no chain of links joins yet.
 
-    `members` has bucket, doc_id and component.  A large bucket is cut into blocks, and
-    each pair of blocks is one group, so no group holds more than two blocks.
+    `members` has bucket, doc_id and component.  A large bucket is cut into blocks, and each pair of
+    blocks is one group, so no group holds more than two blocks.  Texts are compared inside the group, and one link
+    from a document to another component is enough, so the result never grows with the pairs.
     """
     blocks = F.ceil(F.count("*") / BLOCK).cast("int")
     sizes = landed(spark, members.groupBy("bucket").agg(
         blocks.alias("blocks"), F.min("component").alias("c0"), F.max("component").alias("c1")).where("c0 != c1"), "open-buckets")
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     spread = (
-        members.join(sizes.select("bucket", "blocks"), "bucket").join(slots, "doc_id").withColumn("own", own)
+        members.join(sizes.select("bucket", "blocks"), "bucket").join(first.select("doc_id", "bands", "slots"), "doc_id")
+        .join(texts, "doc_id").withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "doc_id",
-                "component", "slots")
+                "component", "slots", "bands", "text")
     )
 
     def compare(table: pa.Table) -> pa.Table:
         own, doc, part = (table.column(k).to_numpy() for k in ("own", "doc_id", "component"))
         slots = np.frombuffer(b"".join(table.column("slots").to_pylist()), np.uint8).reshape(-1, SLOTS)
-        i, j = table.column("i")[0].as_py(), table.column("j")[0].as_py()
+        bands = np.concatenate([c.flatten().to_numpy() for c in table.column("bands").chunks]).reshape(-1, BANDS)
+        text, bags = table.column("text"), {}
+        i, j, bucket = (table.column(k)[0].as_py() for k in ("i", "j", "bucket"))
         left, right = np.flatnonzero(own == i), np.flatnonzero(own == j)
-        a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+
+        def bag(k: int) -> tuple[np.ndarray, np.ndarray]:
+            if k not in bags:
+                bags[k] = multiset(shingles(Words(pa.array([text[k].as_py()])), 0))
+            return bags[k]
+
+        links = []
         for k in left:
             others = right[(part[right] != part[k]) & ((i != j) | (doc[right] > doc[k]))]
-            near = others[agreement(slots[others], slots[k]) >= MIN_AGREEMENT]
-            a.append(np.minimum(doc[near], doc[k]))
-            b.append(np.maximum(doc[near], doc[k]))
-        return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
+            # Pairs that meet in several bands are compared in the first of them.
+            others = others[bands[k][(bands[others] == bands[k]).argmax(axis=1)] == bucket]
+            alike = agreement(slots[others], slots[k])
+            linked = set()
+            for m in others[np.argsort(-alike, kind="stable")][:int((alike >= MIN_AGREEMENT).sum())]:
+                if part[m] not in linked and _overlaps(bag(k), bag(m)) >= similarity:
+                    linked.add(part[m])
+                    links.append((doc[k], doc[m]))
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        return pa.table({"a": a, "b": b})
 
-    return spread.groupBy("bucket", "i", "j").applyInArrow(compare, "a long, b long").distinct()
+    return spread.groupBy("bucket", "i", "j").applyInArrow(compare, "a long, b long")
 
 
 def duplicate_classes(spark: SparkSession, docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -200,7 +216,7 @@ def duplicate_classes(spark: SparkSession, docs: DataFrame, similarity: float =
 
     Documents whose weighted Jaccard similarity over five-word runs is at least `similarity` share a class, and
     so do chains of them.  Texts with equal runs are one document up to the last step.  In each band bucket every
-    document is held against the bucket's first; then those that no chain joins yet are held against each
+    document is held against the one that meets the most others; then those that no chain joins yet are held against each
     other.  A NULL text, or one without a word, is a class of its own.  Repeated rows are returned as
     often as they came.  Other columns are ignored.
     """
@@ -208,11 +224,14 @@ def duplicate_classes(spark: SparkSession, docs: DataFrame, similarity: float =
     first = landed(spark, rows.groupBy("key", "key2").agg(
         F.min_by(F.struct("doc_id", "bands", "slots"), "doc_id").alias("x")).select("x.*"), "distinct-texts")
     buckets = first.select("doc_id", F.explode("bands").alias("bucket"))
-    leaders = landed(spark, buckets.groupBy("bucket").agg(
-        F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1"), "bucket-leaders")
-    shared = landed(spark, buckets.join(leaders, "bucket").select("bucket", "doc_id", "first"), "band-buckets")
+    sizes = landed(spark, buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket-sizes")
+    shared = landed(spark, buckets.join(sizes, "bucket").select("bucket", "doc_id", "n"), "band-buckets")
+    # The text that others were copied from meets more of them than they meet each other.
+    met = shared.groupBy("doc_id").agg(F.sum("n").alias("met"))
+    leaders = landed(spark, shared.join(met, "doc_id").groupBy("bucket").agg(
+        F.max(F.struct("met", "doc_id")).getField("doc_id").alias("first")), "bucket-leaders")
     slots = first.select("doc_id", "slots")
-    star = _alike(shared.where(F.col("doc_id") != F.col("first")).select(
+    star = _alike(shared.join(leaders, "bucket").where(F.col("doc_id") != F.col("first")).select(
         F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct(), slots)
     texts = landed(spark, docs.select("doc_id", "text").join(
         shared.select("doc_id").distinct(), "doc_id", "left_semi"), "bucket-texts")
@@ -220,7 +239,7 @@ def duplicate_classes(spark: SparkSession, docs: DataFrame, similarity: float =
     parts = connected_components(spark, links, "a", "b")
     known = shared.select("bucket", "doc_id").join(parts, F.col("doc_id") == F.col("node"), "left").select(
         "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    more = landed(spark, verified(_across(spark, known, slots), texts, similarity), "links")
+    more = landed(spark, _across(spark, known, first, texts, similarity), "links")
     if not more.isEmpty():
         parts = connected_components(spark, links.union(more), "a", "b")
     names = first.join(parts, F.col("doc_id") == F.col("node"), "left").select(
