@@ -72,8 +72,8 @@ def write_version(spark: SparkSession, out: str, registry: DataFrame) -> str:
 def observation_rows(published: DataFrame, names: DataFrame, source: str = K.SOURCE_TAG) -> DataFrame:
     """Two registry rows per published survey: person (``ind``) and household (``hh``) counts."""
     levels = F.array(
-        F.struct(F.lit("ind").alias("level"), F.col("ind_obs").cast("long").alias("obs")),
-        F.struct(F.lit("hh").alias("level"), F.col("hh_obs").cast("long").alias("obs")),
+        F.struct(F.lit("ind").alias("level"), F.coalesce("ind_obs", F.lit(0)).cast("long").alias("obs")),
+        F.struct(F.lit("hh").alias("level"), F.coalesce("hh_obs", F.lit(0)).cast("long").alias("obs")),
     )
     rows = published.select("code", "year", "survname", F.explode(levels).alias("_l"))
     rows = rows.select("code", "year", "survname", "_l.level", "_l.obs").join(names, "code", "left")

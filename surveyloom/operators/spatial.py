@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from ..session import work_dir
+from .graph import connected_components
 
 LOCATION_KEYS = ("code", "year", "loc_id")
 
@@ -109,57 +109,40 @@ def outlines(cells: DataFrame, cell_boundaries: DataFrame, exclude=("FJI",)) ->
 # ---------------------------------------------------------------------------
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Label every node (column ``id``) with the least id of its component.
-
-    ``edges`` has columns ``src`` and ``dst``.  Each round takes, for every
-    node, the least label among itself and its neighbours, then replaces each
-    label by its own label (pointer jumping), which roughly halves the
-    remaining distance; rounds stop when no label changes.  Every round's
-    result is checkpointed, so lineage stays short and a lost executor only
-    recomputes the current round.
-    """
-    work_dir(nodes.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.filter(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select("id", F.col("id").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("id", "src"), "src").select(F.col("dst").alias("id"), "label")
-        least = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label"))
-        parent = least.select(F.col("id").alias("label"), F.col("label").alias("_up"))
-        jumped = least.join(parent, "label", "left").select("id", F.coalesce("_up", "label").alias("label"))
-        jumped = jumped.checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "id").filter(
-            F.col("label") != F.col("_old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    return labels
+# Joins the parts of a key; a control character, since location ids may hold any visible one.
+SEPARATOR = "\u001f"
+
+
+def component_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Label every node (column ``id``) with the least id of its component; ``edges`` has ``src`` and ``dst``."""
+    parts = connected_components(nodes.sparkSession, edges, "src", "dst")
+    return nodes.select("id").distinct().join(parts, F.col("id") == F.col("node"), "left").select(
+        "id", F.coalesce("component", "id").alias("label"))
 
 
 def _vertex_id(keys: Column, point: Column) -> Column:
-    return F.concat_ws("|", keys, point["lon"].cast("string"), point["lat"].cast("string"))
+    return F.concat_ws(SEPARATOR, keys, point["lon"].cast("string"), point["lat"].cast("string"))
 
 
 def _location_id() -> Column:
-    return F.concat_ws("|", F.col("code"), F.col("year").cast("string"), F.col("loc_id"))
+    return F.concat_ws(SEPARATOR, F.col("code"), F.col("year").cast("string"), F.col("loc_id"))
 
 
 def pieces_and_rings(cells: DataFrame, cell_boundaries: DataFrame, exclude=("FJI",)):
     """(locations, cell pieces, outline edges with ring labels) of every location."""
     locations, lc = location_cells(cells, cell_boundaries, exclude)
     edges = classify_edges(directed_edges(lc)).withColumn("_loc", _location_id())
-    cell_id = F.concat_ws("|", F.col("_loc"), F.col("h3_7"))
+    cell_id = F.concat_ws(SEPARATOR, F.col("_loc"), F.col("h3_7"))
     cell_nodes = edges.select(cell_id.alias("id")).distinct()
     touching = edges.filter(F.col("shared") == 2).groupBy("_loc", "ka", "kb").agg(
         F.min("h3_7").alias("_c1"), F.max("h3_7").alias("_c2"))
-    cell_links = touching.select(F.concat_ws("|", "_loc", "_c1").alias("src"),
-                                 F.concat_ws("|", "_loc", "_c2").alias("dst"))
-    pieces = connected_components(cell_nodes, cell_links)
+    cell_links = touching.select(F.concat_ws(SEPARATOR, "_loc", "_c1").alias("src"),
+                                 F.concat_ws(SEPARATOR, "_loc", "_c2").alias("dst"))
+    pieces = component_labels(cell_nodes, cell_links)
     outline = edges.filter(F.col("shared") == 1).withColumn("src", _vertex_id(F.col("_loc"), F.col("a"))).withColumn(
         "dst", _vertex_id(F.col("_loc"), F.col("b")))
     vertex_nodes = outline.select(F.col("src").alias("id")).union(outline.select(F.col("dst").alias("id"))).distinct()
-    rings = connected_components(vertex_nodes, outline.select("src", "dst"))
+    rings = component_labels(vertex_nodes, outline.select("src", "dst"))
     outline = outline.join(rings.withColumnRenamed("id", "src").withColumnRenamed("label", "ring"), "src")
     outline = outline.withColumn("_cell", cell_id).join(
         pieces.withColumnRenamed("id", "_cell").withColumnRenamed("label", "piece"), "_cell")
@@ -168,7 +151,7 @@ def pieces_and_rings(cells: DataFrame, cell_boundaries: DataFrame, exclude=("FJI
 
 def part_counts(cells: DataFrame, cell_boundaries: DataFrame, exclude=("FJI",)) -> DataFrame:
     locations, lc, edges, pieces, outline = pieces_and_rings(cells, cell_boundaries, exclude)
-    loc_of = F.substring_index(F.col("id"), "|", 3)
+    loc_of = F.substring_index(F.col("id"), SEPARATOR, 3)
     n_parts = pieces.groupBy(loc_of.alias("_loc")).agg(F.count_distinct("label").alias("parts"))
     n_rings = outline.groupBy("_loc").agg(F.count_distinct("ring").alias("rings"))
     out = locations.withColumn("_loc", _location_id()).join(n_parts, "_loc", "left").join(n_rings, "_loc", "left")

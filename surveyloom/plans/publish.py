@@ -99,6 +99,7 @@ class SurveyRun:
         self.spark = spark
         self.t = tables
         self.out = out.rstrip("/")
+        self.schemas: dict = {}
         self.run_id = uuid.uuid4().hex[:12]
         self.finished_materials = finished_materials
         self.thresholds = education_thresholds
@@ -161,6 +162,10 @@ class SurveyRun:
         hh = hh.withColumn("code", F.col("_code")).withColumn("year", F.col("_year"))
         return hh.join(self._names(), "code", "left")
 
+    def published(self, table: str) -> DataFrame:
+        """A table this run wrote; it is empty, with all its columns, if no survey was ever published."""
+        return self.spark.read.schema(self.schemas[table]).parquet(f"{self.out}/{table}")
+
     def write_availability(self, table: str) -> None:
         """Per survey and column of a published table, whether the column holds any usable value.
 
@@ -168,7 +173,7 @@ class SurveyRun:
         columns stay in its partition as NULL; readers drop them using this
         table.  Only this run's surveys are recomputed.
         """
-        df = self.spark.read.parquet(f"{self.out}/{table}").join(
+        df = self.published(table).join(
             self.log.filter(F.col("check").isNull()).select("code", "year"), ["code", "year"], "left_semi")
         keyed = df.withColumn("survey", F.concat_ws("_", "code", F.col("year").cast("string")))
         avail = conform.column_availability(keyed, by="survey", skip=("survey",))
@@ -187,11 +192,13 @@ class SurveyRun:
         published = self.log.filter(F.col("check").isNull())
         columns = dictionary_columns(self.t.variable_list)
 
-        write_partitioned(conform_to_dictionary(self.person_table(staged, published), columns),
-                          f"{self.out}/persons")
-        write_partitioned(conform_to_dictionary(self.household_table(staged, published), columns, keep=()),
-                          f"{self.out}/households")
-        for table in ("persons", "households"):
+        outputs = {
+            "persons": conform_to_dictionary(self.person_table(staged, published), columns),
+            "households": conform_to_dictionary(self.household_table(staged, published), columns, keep=()),
+        }
+        for table, rows in outputs.items():
+            self.schemas[table] = rows.schema
+            write_partitioned(rows, f"{self.out}/{table}")
             self.write_availability(table)
         cells, _ = cells_for_surveys(published.select("code", "year").distinct(), self.t.h3_cells)
         write_partitioned(cells, f"{self.out}/cells")
@@ -231,13 +238,13 @@ def prepare_surveys(spark: SparkSession, root: str, out: str | None = None) -> D
 def publish_person_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The published person table of all surveys that pass every check."""
     run = _run(spark, root, out)
-    return spark.read.parquet(f"{run.out}/persons")
+    return run.published("persons")
 
 
 def publish_household_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The published household table of all surveys that pass every check."""
     run = _run(spark, root, out)
-    return spark.read.parquet(f"{run.out}/households")
+    return run.published("households")
 
 
 def update_survey_registry(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
