@@ -164,7 +164,9 @@ class SurveyRun:
 
     def published(self, table: str) -> DataFrame:
         """A table this run wrote; it is empty, with all its columns, if no survey was ever published."""
-        return self.spark.read.schema(self.schemas[table]).parquet(f"{self.out}/{table}")
+        schema = self.schemas[table]
+        names = [c for c in schema.names if c not in ("code", "year")]
+        return self.spark.read.schema(schema).parquet(f"{self.out}/{table}").select(*names, "code", "year")
 
     def write_availability(self, table: str) -> None:
         """Per survey and column of a published table, whether the column holds any usable value.
