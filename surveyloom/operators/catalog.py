@@ -15,6 +15,7 @@ from ..functions import constants as K
 from ..functions.expr import base_name
 from ..functions.joins import broadcast_if_small
 
+CELL_FILE_END = "_H3.dta"
 LATEST_COLUMNS = (
     "country", "year", "country_code", "survey_year", "survey_acronym", "vermast", "veralt",
     "file_name", "stem",
@@ -108,17 +109,17 @@ def survey_key(code_col, year_col):
 
 
 def match_cell_files(surveys: DataFrame, cells: DataFrame) -> DataFrame:
-    """Count the cell files whose base name is ``{code}_{year}...`` ending ``_H3.dta``.
+    """Count the cell files whose base name is ``{code}_{year}``, at least one more character, and ``_H3.dta``.
 
     ``surveys`` holds distinct (code, year).  Matching is a prefix test, so the
     distinct file names (one per file, bounded by the number of files) are
     joined on the 8-character key taken from the name and then tested.
     """
     files = cells.select("source_path").distinct().withColumn("_base", base_name(F.col("source_path")))
-    files = files.filter(F.col("_base").endswith("_H3.dta"))
+    files = files.filter(F.col("_base").endswith(CELL_FILE_END))
     s = surveys.withColumn("_key", survey_key(F.col("code"), F.col("year")))
     cand = files.withColumn("_fcode", F.substring_index("_base", "_", 1))
-    joined = s.join(cand, (s["code"] == cand["_fcode"]) & (F.length("_base") > F.length("_key"))
+    joined = s.join(cand, (s["code"] == cand["_fcode"]) & (F.length("_base") > F.length("_key") + len(CELL_FILE_END))
                     & F.col("_base").startswith(F.col("_key")), "left")
     counted = joined.groupBy("code", "year").agg(
         F.count("source_path").alias("n_files"),

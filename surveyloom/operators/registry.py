@@ -23,6 +23,11 @@ REGISTRY_SCHEMA = StructType([
     StructField("survname", StringType()), StructField("level", StringType()), StructField("obs", LongType()),
     StructField("source", StringType()),
 ])
+# Texts survive the round trip: outer spaces, quotes, line breaks, and empty text apart from NULL.
+CSV_FORMAT = {
+    "header": True, "encoding": "UTF-8", "nullValue": "\\N", "escape": '"',
+    "multiLine": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
 REGISTRY_COLUMNS = [f.name for f in REGISTRY_SCHEMA.fields]
 
 
@@ -34,7 +39,7 @@ def latest_version(spark: SparkSession, out: str) -> DataFrame | None:
     """The newest complete registry version under ``out``, or None when none was written."""
     schema = StructType(REGISTRY_SCHEMA.fields + [StructField("v", LongType())])
     try:
-        df = spark.read.schema(schema).option("header", True).option("encoding", "UTF-8").csv(registry_root(out))
+        df = spark.read.schema(schema).options(**CSV_FORMAT).csv(registry_root(out))
         versions = [r["v"] for r in df.select("v").distinct().collect()]
     except AnalysisException:
         return None
@@ -65,7 +70,7 @@ def append(previous: DataFrame, added: DataFrame) -> DataFrame:
 def write_version(spark: SparkSession, out: str, registry: DataFrame) -> str:
     """Write ``registry`` as one CSV file in a new version folder and return its path."""
     path = f"{registry_root(out)}/v={time.time_ns()}"
-    registry.coalesce(1).write.option("header", True).option("encoding", "UTF-8").csv(path)
+    registry.coalesce(1).write.options(**CSV_FORMAT).csv(path)
     return path
 
 

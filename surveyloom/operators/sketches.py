@@ -52,10 +52,11 @@ def weighted_quantiles(df: DataFrame, by: str, value: str, weight: str, probs, t
     upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     buckets = (
         buckets.withColumn("_cum", F.sum("_bw").over(upto))
-        .withColumn("_tot", F.sum("_bw").over(Window.partitionBy(by)))
+        .withColumn("_tot", F.max("_cum").over(Window.partitionBy(by)))
+        .withColumn("_before", F.coalesce(F.lag("_cum").over(order), F.lit(0)))
         .withColumn("_prev_vmax", F.lag("_vmax").over(order))
     )
-    buckets = buckets.withColumn("_lo", (F.col("_cum") - F.col("_bw")) / F.col("_tot")).withColumn(
+    buckets = buckets.withColumn("_lo", F.col("_before") / F.col("_tot")).withColumn(
         "_hi", F.col("_cum") / F.col("_tot"))
     targets = F.array(*[F.struct(F.lit(i + 1).alias("decile"), F.lit(float(p)).alias("p"))
                         for i, p in enumerate(probs)])
@@ -69,16 +70,20 @@ def weighted_quantiles(df: DataFrame, by: str, value: str, weight: str, probs, t
     close = hits.filter(settled).select(
         by, "decile", _closer(F.col("_prev_vmax"), F.col("_lo"), F.col("_vmax"), F.col("_hi"), p).alias("value"))
     wide = hits.filter(~settled).select(
-        by, "_k", "decile", "p", "_prev_vmax", (F.col("_cum") - F.col("_bw")).alias("_before"), "_tot")
+        by, "_k", "decile", "p", "_prev_vmax", "_before", "_cum", "_tot")
     values = keyed.join(wide.select(by, "_k").distinct(), [by, "_k"], "left_semi").groupBy(by, "_k", "_v").agg(
         F.sum("_w").alias("_vw"))
     within = Window.partitionBy(by, "_k").orderBy("_v")
     values = values.withColumn("_run", F.sum("_vw").over(within.rowsBetween(Window.unboundedPreceding,
                                                                              Window.currentRow)))
-    values = values.withColumn("_prev_v", F.lag("_v").over(within))
+    values = values.withColumns({
+        "_prev_v": F.lag("_v").over(within), "_prev_run": F.coalesce(F.lag("_run").over(within), F.lit(0)),
+        "_next_v": F.lead("_v").over(within)})
+    # Each share is worked out once and serves as the end of one value and the start of the next.
+    through = F.when(F.col("_next_v").isNull(), F.col("_cum")).otherwise(F.col("_before") + F.col("_run"))
     crossed = values.join(wide, [by, "_k"]).select(
-        "*", ((F.col("_before") + F.col("_run")) / F.col("_tot")).alias("_share_hi"),
-        ((F.col("_before") + F.col("_run") - F.col("_vw")) / F.col("_tot")).alias("_share_lo"),
+        "*", (through / F.col("_tot")).alias("_share_hi"),
+        ((F.col("_before") + F.col("_prev_run")) / F.col("_tot")).alias("_share_lo"),
     ).filter((F.col("_share_lo") < p) & (F.col("_share_hi") >= p))
     refined = crossed.select(
         by, "decile",

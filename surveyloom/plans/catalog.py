@@ -137,7 +137,7 @@ cell_matches AS (
     CASE count(f.source_path) WHEN 1 THEN 'ok' WHEN 0 THEN 'missing' ELSE 'ambiguous' END AS status
   FROM cell_surveys s LEFT JOIN cell_files f
     ON starts_with(f.base, s.code || '_' || CAST(s.year AS VARCHAR))
-   AND length(f.base) > length(s.code || '_' || CAST(s.year AS VARCHAR)) AND ends_with(f.base, '_H3.dta')
+   AND length(f.base) > length(s.code || '_' || CAST(s.year AS VARCHAR) || '_H3.dta') AND ends_with(f.base, '_H3.dta')
   GROUP BY s.code, s.year
 )"""
 

@@ -65,11 +65,10 @@ def official_national(official: DataFrame, line: float = K.OFFICIAL_LINE, level:
 def reconcile(person_rates: DataFrame, household_rates: DataFrame, official: DataFrame,
               digits: int = K.HEADCOUNT_DIGITS) -> DataFrame:
     """Person- and household-level headcounts against the official rate, rounded half to even."""
-    files = person_rates.select("source_file", "code", "year")
-    ind = person_rates.select("source_file", F.lit("ind").alias("level"), F.col("headcount").alias("rate"))
-    hh = household_rates.join(files.select("source_file"), "source_file", "left_semi").select(
-        "source_file", F.lit("hh").alias("level"), F.col("headcount").alias("rate"))
-    rates = ind.unionByName(hh).join(files, "source_file")
+    hh = household_rates.select("source_file", F.struct(F.lit("hh").alias("level"), F.col("headcount").alias("rate")).alias("_hh"))
+    ind = F.struct(F.lit("ind").alias("level"), F.col("headcount").alias("rate"))
+    rates = person_rates.join(hh, "source_file", "left").select(
+        "source_file", "code", "year", F.inline(F.array_compact(F.array(ind, "_hh"))))
     off = official_national(official).withColumn("_has", F.lit(True))
     out = rates.join(off, ["code", "year"], "left")
     differs = F.bround(F.col("rate"), digits) != F.bround(F.col("official"), digits)

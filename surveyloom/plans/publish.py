@@ -108,9 +108,10 @@ class SurveyRun:
 
     # -- stages -------------------------------------------------------------
 
-    def _stage_persons(self) -> DataFrame:
-        """Land the complete persons of the chosen person files once, as Parquet."""
-        chosen = CP.resolved(self.t).filter(F.col("person_file").isNotNull()).select(
+    def _stage_persons(self, registry: DataFrame) -> DataFrame:
+        """Land the complete persons of the chosen, not yet registered person files once, as Parquet."""
+        registered = C.registered_flags(CP.latest(self.t), registry).filter("registered = 1").select("stem")
+        chosen = CP.resolved(self.t).filter(F.col("person_file").isNotNull()).join(registered, "stem", "left_anti").select(
             F.col("person_file").alias("source_file")).distinct()
         complete = P.complete(self.t).join(chosen, "source_file", "left_semi")
         path = f"{self.out}/_staging/run={self.run_id}/persons"
@@ -188,7 +189,7 @@ class SurveyRun:
     def run(self, register: bool = True) -> DataFrame:
         """Publish every passing survey and return the registry rows this run adds."""
         previous = R.current(self.spark, self.out, self.t.survey_registry)
-        staged = self._stage_persons()
+        staged = self._stage_persons(previous)
         checks = SurveyChecks(self.t, persons_complete=staged, registry=previous)
         self.log = self._write_log(checks)
         published = self.log.filter(F.col("check").isNull())

@@ -37,11 +37,17 @@ def stage_weather(spark: SparkSession, root: str, out: str | None = None) -> Dat
     return spark.read.parquet(f"{out}/weather").select("code", "source_file", "h3", "timestamp", *K.WEATHER_INDICES)
 
 
-def location_weather(cells: DataFrame, weather: DataFrame, indices=MONTHLY_INDICES) -> DataFrame:
-    """Mean of each index over a location's cells, per month, from files of the location's country."""
+def location_weather(cells: DataFrame, weather: DataFrame, indices=MONTHLY_INDICES,
+                     months: DataFrame | None = None) -> DataFrame:
+    """Mean of each index over a location's cells, per month, from files of the location's country.
+
+    `months`, distinct (code, year, loc_id, timestamp) rows, keeps the months wanted before anything is averaged.
+    """
     lc = cells.select("code", "year", "loc_id", F.col("h3_7").alias("h3")).distinct()
     w = weather.select("source_file", "h3", "timestamp", *indices)
-    joined = w.join(lc, "h3").filter(base_name(F.col("source_file")).startswith(F.col("code")))
+    if months is not None:
+        lc = lc.join(months, ["code", "year", "loc_id"])
+    joined = w.join(lc, "h3" if months is None else ["h3", "timestamp"]).filter(base_name(F.col("source_file")).startswith(F.col("code")))
     return joined.groupBy("code", "year", "loc_id", "timestamp").agg(
         F.count_distinct("h3").alias("n_cells"), *[F.avg(c).alias(c) for c in indices])
 
@@ -58,7 +64,8 @@ def household_weather_at_interview(spark: SparkSession, root: str) -> DataFrame:
     a = t.area_module.filter(F.col("int_year").isNotNull() & F.col("int_month").between(1, 12))
     month = F.try_to_date(F.format_string("%04d-%02d-01", F.col("int_year"), F.col("int_month")), "yyyy-MM-dd")
     hh = a.select("source_file", "code", "year", "hhid", "loc_id", month.alias("timestamp")).distinct()
-    lw = location_weather(t.h3_cells, t.weather_monthly, ("haz_t", "haz_tx35", "haz_r", "haz_spi6"))
+    lw = location_weather(t.h3_cells, t.weather_monthly, ("haz_t", "haz_tx35", "haz_r", "haz_spi6"),
+                          hh.select("code", "year", "loc_id", "timestamp").distinct())
     out = hh.join(lw.drop("n_cells"), ["code", "year", "loc_id", "timestamp"], "left")
     return out.select("source_file", "code", "year", "hhid", "loc_id", "timestamp", "haz_t", "haz_tx35", "haz_r",
                       "haz_spi6")

@@ -29,6 +29,12 @@ def test_unidentified_slopes_are_null(spark):
     assert est == [None, None]
 
 
+def test_slopes_of_traits_constant_within_groups_are_null(spark):
+    rows = [(g, 0.1 * i, 0.1 + k / 3, 0.7 - k / 7, 0.3 + i % 3) for k, g in enumerate("abc") for i in range(50)]
+    df = spark.createDataFrame(rows, "g string, y double, x1 double, x2 double, w double")
+    assert models.fit(df, "y", ["x1", "x2"], "w", "g")[0] == [None, None]
+
+
 def test_regression_matches_sql(spark, root):
     got = {r["term"]: (r["estimate"], r["n_obs"]) for r in M.welfare_weather_regression(spark, root).collect()}
     want = {t: (e, n) for t, e, n in rows_of_sql(duck(root), M.WELFARE_WEATHER_REGRESSION_SQL)}
