@@ -85,17 +85,16 @@ def failure_table(candidates: DataFrame, registered: DataFrame, resolved: DataFr
                   cells: DataFrame) -> DataFrame:
     """One row per candidate stem with every check's outcome and the first failing check.
 
-    All inputs are per-survey or per-file tables, bounded by the number of files.
+    A stem listed more than once is judged by its first row in run order: country, year, file name, then code,
+    survey year and name, NULL first.  All inputs are per-survey or per-file tables, bounded by the number of files.
     """
-    cand = candidates.groupBy("stem").agg(
-        F.min("country").alias("country"), F.min("year").alias("cat_year"), F.min("file_name").alias("file_name"),
-        F.first("country_code", ignorenulls=True).alias("code"), F.first("survey_year", ignorenulls=True).alias("year"),
-        F.first("survey_acronym", ignorenulls=True).alias("survname"),
-    )
-    reg = registered.groupBy("stem").agg(F.max("registered").alias("_registered"))
+    run_order = F.struct("country", F.col("year").alias("cat_year"), "file_name", F.col("country_code").alias("code"),
+                         F.col("survey_year").alias("year"), F.col("survey_acronym").alias("survname"))
+    cand = candidates.groupBy("stem").agg(F.min(run_order).alias("_c")).select("stem", "_c.*")
+    reg = registered.groupBy("stem", "code", "year").agg(F.max("registered").alias("_registered"))
     res = resolved.groupBy("stem").agg(F.first("spat_file", ignorenulls=True).alias("spat_file"),
                                        F.first("person_file", ignorenulls=True).alias("person_file"))
-    df = cand.join(reg, "stem", "left").join(res, "stem", "left")
+    df = cand.join(reg, ["stem", "code", "year"], "left").join(res, "stem", "left")
     month_f = month.select(F.col("source_file").alias("spat_file"), F.col("fails").alias("_month"))
     pid_f = persons_g.select(F.col("source_file").alias("person_file"), F.col("fails").alias("_pid"),
                              F.col("rows").alias("ind_obs"))
@@ -128,7 +127,7 @@ def failure_table(candidates: DataFrame, registered: DataFrame, resolved: DataFr
         first = F.when(hit, F.lit(name)) if first is None else first.when(hit, F.lit(name))
         detail = F.when(hit, text) if detail is None else detail.when(hit, text)
     df = df.withColumn("_first", first).withColumn("_detail", detail)
-    order = Window.partitionBy("code", "year").orderBy("country", "cat_year", "file_name", "stem")
+    order = Window.partitionBy("code", "year").orderBy("country", "cat_year", "file_name", "survname", "stem")
     passing = F.col("_first").isNull()
     df = df.withColumn("_rank", F.sum(passing.cast("int")).over(order.rowsBetween(Window.unboundedPreceding, -1)))
     dup = passing & (F.coalesce(F.col("_rank"), F.lit(0)) > 0)
@@ -213,6 +212,11 @@ def survey_failure_log(spark: SparkSession, root: str) -> DataFrame:
     return log.filter(F.col("check").isNotNull()).select("sid", "code", "year", "survname", "check", "detail")
 
 
+def failed_checks(spark: SparkSession, root: str) -> DataFrame:
+    """The failure log without its free text: the first check each skipped survey fails."""
+    return survey_failure_log(spark, root).drop("detail")
+
+
 # ---------------------------------------------------------------------------
 # The same results stated in SQL, for the tests
 # ---------------------------------------------------------------------------
@@ -283,9 +287,9 @@ hhid_gate AS (
   FROM (SELECT source_file, hhid, count(*) AS c FROM households GROUP BY source_file, hhid) GROUP BY source_file
 ),
 cand AS (
-  SELECT stem, min(country) AS country, min(year) AS cat_year, min(file_name) AS file_name,
-    any_value(country_code) AS code, any_value(survey_year) AS year, any_value(survey_acronym) AS survname
-  FROM latest GROUP BY stem
+  SELECT stem, country, year AS cat_year, file_name, country_code AS code, survey_year AS year, survey_acronym AS survname
+  FROM latest QUALIFY row_number() OVER (PARTITION BY stem ORDER BY country NULLS FIRST, year NULLS FIRST,
+    file_name NULLS FIRST, country_code NULLS FIRST, survey_year NULLS FIRST, survey_acronym NULLS FIRST) = 1
 ),
 checked AS (
   SELECT c.*,
@@ -299,9 +303,10 @@ checked AS (
          WHEN rh.fails = 1 THEN 'household_headcount'
          WHEN coalesce(cm.status, 'missing') <> 'ok' THEN 'h3_missing' END AS first_check
   FROM cand c
-  LEFT JOIN (SELECT stem, max(registered) AS registered FROM registered GROUP BY stem) reg USING (stem)
+  LEFT JOIN (SELECT stem, code, year, max(registered) AS registered FROM registered GROUP BY ALL) reg
+    ON reg.stem = c.stem AND reg.code = c.code AND reg.year = c.year
   LEFT JOIN (SELECT stem, any_value(spat_file) AS spat_file, any_value(person_file) AS person_file
-             FROM resolved GROUP BY stem) res USING (stem)
+             FROM resolved GROUP BY stem) res ON res.stem = c.stem
   LEFT JOIN month_gate mg ON mg.source_file = res.spat_file
   LEFT JOIN pid_gate pg ON pg.source_file = res.person_file
   LEFT JOIN reconciled ri ON ri.source_file = res.person_file AND ri.level = 'ind'
@@ -311,7 +316,8 @@ checked AS (
 ),
 ranked AS (
   SELECT *, count(*) FILTER (WHERE first_check IS NULL) OVER (
-      PARTITION BY code, year ORDER BY country, cat_year, file_name, stem
+      PARTITION BY code, year ORDER BY country NULLS FIRST, cat_year NULLS FIRST, file_name NULLS FIRST,
+      survname NULLS FIRST, stem
       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier
   FROM checked
 )

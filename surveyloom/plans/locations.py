@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import constants as K
+from ..functions.joins import broadcast_if_small
+from ..operators import catalog as C
 from ..operators import conform, spatial
 from ..session import new_run_dir
 from ..sources.tables import Tables
 from . import persons as P
 from . import publish
+from . import weather as WP
 
 
 def cell_boundary_vertices(spark: SparkSession, root: str) -> DataFrame:
@@ -70,24 +73,73 @@ def location_interview_dates(spark: SparkSession, root: str) -> DataFrame:
     return interview_dates_by_location(Tables(spark, root))
 
 
-def prepare_locations(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Publish cell rows and location polygons with interview dates for the registered surveys.
+def registered_cells(t: Tables) -> tuple[DataFrame, DataFrame]:
+    """Cell rows of every registered survey with a single cell file, as `name` (code_year), and all surveys' match status."""
+    surveys = t.survey_registry.select("code", "year").distinct()
+    matches = C.match_cell_files(surveys, t.h3_cells)
+    files = matches.where("status = 'ok'").select("source_path", C.survey_key(F.col("code"), F.col("year")).alias("name"))
+    return t.h3_cells.join(files, "source_path"), matches
 
-    Runs the survey preparation first, since the registry it leaves decides
-    which surveys have locations, then dissolves their cells.
-    """
+
+def located(t: Tables, cells: DataFrame, cell_boundaries: DataFrame) -> DataFrame:
+    """Dissolved polygon and interview dates of each location among `cells`, one row per urban value of its households."""
+    keys = list(spatial.LOCATION_KEYS)
+    dates = interview_dates_by_location(t).join(cells.select(*keys).distinct(), keys, "left_semi")
+    return spatial.polygons(cells, cell_boundaries, K.EXCLUDED_POLYGON_CODES).join(dates, keys, "left")
+
+
+def prepare_locations(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Publish cell rows and location polygons with interview dates for the surveys in the registry."""
     t = Tables(spark, root)
     out = out or new_run_dir(spark, "locations")
-    publish.SurveyRun(spark, t, out).run()
-    rows, unmatched = publish.location_cells(spark, t, out)
+    rows, matches = registered_cells(t)
+    rows = rows.drop("name")
     publish.write_partitioned(rows, f"{out}/location_cells")
-    unmatched.coalesce(1).write.mode("overwrite").option("header", True).csv(f"{out}/location_cells_log")
-    cells = spark.read.parquet(f"{out}/location_cells")
-    polys = spatial.polygons(cells, t.cell_boundaries, K.EXCLUDED_POLYGON_CODES)
-    dates = interview_dates_by_location(t).join(cells.select("code", "year").distinct(), ["code", "year"], "left_semi")
-    located = polys.join(dates, list(spatial.LOCATION_KEYS), "left")
-    publish.write_partitioned(located, f"{out}/locations")
-    return spark.read.parquet(f"{out}/locations")
+    matches.where("status != 'ok'").coalesce(1).write.mode("overwrite").option("header", True).csv(f"{out}/location_cells_log")
+    cells = spark.read.schema(rows.schema).parquet(f"{out}/location_cells")
+    found = located(t, cells, t.cell_boundaries)
+    publish.write_partitioned(found, f"{out}/locations")
+    return spark.read.schema(found.schema).parquet(f"{out}/locations").select(*found.columns)
+
+
+def write_outputs(spark: SparkSession, rows: DataFrame, skipped: DataFrame, path: str) -> DataFrame:
+    """Write rows in one folder per `name`, but for skipped names, whose folders stay; returns rows per name written."""
+    rows = rows.join(skipped, "name", "left_anti")
+    (rows.hint("rebalance", "name").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("name").parquet(path))
+    written = spark.read.schema(rows.schema).parquet(path).groupBy("name").agg(F.count("*").alias("n_rows"))
+    return written.join(skipped, "name", "left_anti")
+
+
+def missing_outputs(spark: SparkSession, t: Tables, out: str) -> DataFrame:
+    """Write the cell, location and weather outputs that no earlier run has published; one row per output written.
+
+    A survey is complete once both its cells (`_H3`) and its locations (`_LOC`) are published, a country once its
+    weather is.  Complete ones are left out before anything is dissolved or copied.
+    """
+    done = broadcast_if_small(t.published_outputs.select("name").distinct())
+    kind = F.regexp_extract("name", "_(H3|LOC)$", 0)
+    survey = done.where(kind != "").groupBy(F.regexp_replace("name", "_(H3|LOC)$", "").alias("survey")).count().where("count = 2")
+    complete = survey.select(F.explode(F.array(*[F.concat("survey", F.lit(k)) for k in ("_H3", "_LOC")])).alias("name"))
+    complete = broadcast_if_small(complete)
+
+    cells = registered_cells(t)[0].withColumn("name", F.concat("name", F.lit("_H3")))
+    counts = [write_outputs(spark, cells, complete, f"{out}/cells")]
+    cells = spark.read.schema(cells.schema).parquet(f"{out}/cells").join(complete, "name", "left_anti")
+
+    keys = list(spatial.LOCATION_KEYS)
+    names = cells.select(*keys, F.regexp_replace("name", "_H3$", "_LOC").alias("name")).distinct()
+    places = located(t, cells.drop("name"), t.cell_shapes).join(names, keys)
+    counts.append(write_outputs(spark, places, complete, f"{out}/locations"))
+
+    weather = WP.staged_weather(t).withColumn("name", F.concat("code", F.lit("_weather")))
+    counts.append(write_outputs(spark, weather, done, f"{out}/weather"))
+    return counts[0].union(counts[1]).union(counts[2])
+
+
+def publish_missing_outputs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Publish locations and weather without overwriting: what is published already is skipped and stays untouched."""
+    return missing_outputs(spark, Tables(spark, root), out or new_run_dir(spark, "outputs"))
 
 
 # ---------------------------------------------------------------------------
@@ -157,3 +209,24 @@ per AS (
   FROM dated GROUP BY code, year, loc_id, urban
 )
 SELECT l.code, l.year, l.loc_id, p.urban, p.int_dates FROM locs l LEFT JOIN per p USING (code, year, loc_id)"""
+
+MISSING_OUTPUTS_SQL = """
+WITH surveys AS (SELECT DISTINCT code, year, code || '_' || CAST(year AS VARCHAR) AS name FROM survey_registry),
+files AS (
+  SELECT s.name, min(c.source_path) AS source_path FROM surveys s
+  JOIN (SELECT DISTINCT source_path, regexp_extract(source_path, '([^/]*)$', 1) AS base FROM h3_cells) c
+    ON starts_with(c.base, s.name) AND ends_with(c.base, '_H3.dta') AND length(c.base) > length(s.name || '_H3.dta')
+  GROUP BY s.name HAVING count(*) = 1
+),
+missing AS (
+  SELECT * FROM files WHERE NOT (name || '_H3' IN (SELECT name FROM published_outputs)
+                                 AND name || '_LOC' IN (SELECT name FROM published_outputs))
+),
+places AS (SELECT DISTINCT m.name, c.code, c.year, c.loc_id FROM missing m JOIN h3_cells c USING (source_path)),
+dates AS (""" + LOCATION_INTERVIEW_DATES_SQL + """)
+SELECT m.name || '_H3' AS name, count(*) AS n_rows FROM missing m JOIN h3_cells c USING (source_path) GROUP BY m.name
+UNION ALL
+SELECT p.name || '_LOC', count(*) FROM places p JOIN dates d USING (code, year, loc_id) GROUP BY p.name
+UNION ALL
+SELECT code || '_weather', count(*) FROM (""" + WP.STAGED_WEATHER_SQL + """)
+WHERE code || '_weather' NOT IN (SELECT name FROM published_outputs) GROUP BY code"""

@@ -7,7 +7,7 @@ joined on the cell id and then aggregated; they are never gathered per file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import constants as K
@@ -18,6 +18,7 @@ from ..sources.tables import Tables
 from . import catalog as CP
 
 MONTHLY_INDICES = ("haz_t", "haz_tx", "haz_tx35", "haz_r", "haz_rx5day", "haz_mrsos", "haz_spi6", "haz_spei6")
+EXPOSURE_INDICES = ("haz_t", "haz_tx35", "haz_r")
 
 
 def staged_weather(t: Tables) -> DataFrame:
@@ -58,12 +59,17 @@ def location_weather_monthly(spark: SparkSession, root: str) -> DataFrame:
     return location_weather(t.h3_cells, t.weather_monthly)
 
 
+def interview_months(area: DataFrame) -> DataFrame:
+    """Distinct households with the first day of their interview month; rows without a valid month are left out."""
+    a = area.filter(F.col("int_year").isNotNull() & F.col("int_month").between(1, 12))
+    month = F.try_to_date(F.format_string("%04d-%02d-01", F.col("int_year"), F.col("int_month")), "yyyy-MM-dd")
+    return a.select("source_file", "code", "year", "hhid", "loc_id", month.alias("timestamp")).distinct()
+
+
 def household_weather_at_interview(spark: SparkSession, root: str) -> DataFrame:
     """Each household with its location's weather in its interview month."""
     t = Tables(spark, root)
-    a = t.area_module.filter(F.col("int_year").isNotNull() & F.col("int_month").between(1, 12))
-    month = F.try_to_date(F.format_string("%04d-%02d-01", F.col("int_year"), F.col("int_month")), "yyyy-MM-dd")
-    hh = a.select("source_file", "code", "year", "hhid", "loc_id", month.alias("timestamp")).distinct()
+    hh = interview_months(t.area_module)
     lw = location_weather(t.h3_cells, t.weather_monthly, ("haz_t", "haz_tx35", "haz_r", "haz_spi6"),
                           hh.select("code", "year", "loc_id", "timestamp").distinct())
     out = hh.join(lw.drop("n_cells"), ["code", "year", "loc_id", "timestamp"], "left")
@@ -71,6 +77,36 @@ def household_weather_at_interview(spark: SparkSession, root: str) -> DataFrame:
                       "haz_spi6")
 
 
+def exposure(monthly: DataFrame, wanted: DataFrame, indices=EXPOSURE_INDICES, months: int = 12) -> DataFrame:
+    """Weather over the `months` months up to each wanted location-month, and its gap to the location's long-run mean.
+
+    Wanted months join the location's series as rows without weather, so one window pass over a location's
+    months, a few hundred rows, gives both means.  A month without weather rows is not counted.
+    """
+    keys = ["code", "year", "loc_id"]
+    series = monthly.select(*keys, "timestamp", *indices, F.lit(1).alias("seen")).unionByName(
+        wanted.select(*keys, "timestamp"), allowMissingColumns=True)
+    series = series.withColumn("month_no", F.year("timestamp") * 12 + F.month("timestamp"))
+    place = Window.partitionBy(*keys)
+    recent = place.orderBy("month_no").rangeBetween(1 - months, 0)
+    means = {f"{c}_{months}m": F.avg(c).over(recent) for c in indices}
+    gaps = {f"{c}_dev": F.avg(c).over(recent) - F.avg(c).over(place) for c in indices}
+    found = series.withColumns({"months": F.count("seen").over(recent), **means, **gaps})
+    return found.filter("seen IS NULL").select(*keys, "timestamp", "months", *means, *gaps)
+
+
+def household_weather_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """Each household's weather over the year up to its interview, and how far it lies from what is usual there."""
+    t = Tables(spark, root)
+    hh = interview_months(t.area_module)
+    wanted = hh.select("code", "year", "loc_id", "timestamp").distinct()
+    cells = t.h3_cells.join(wanted, ["code", "year", "loc_id"], "left_semi")
+    found = exposure(location_weather(cells, t.weather_monthly, EXPOSURE_INDICES), wanted)
+    out = hh.join(found, ["code", "year", "loc_id", "timestamp"], "left").withColumn("months", F.coalesce("months", F.lit(0)))
+    return out.select("source_file", "code", "year", "hhid", "loc_id", "timestamp", "months",
+                      *[f"{c}_12m" for c in EXPOSURE_INDICES], *[f"{c}_dev" for c in EXPOSURE_INDICES])
+
+
 # ---------------------------------------------------------------------------
 # The same results stated in SQL, for the tests
 # ---------------------------------------------------------------------------
@@ -97,10 +133,30 @@ lw AS (
 
 LOCATION_WEATHER_MONTHLY_SQL = "WITH" + LOCATION_WEATHER_CTE + " SELECT * FROM lw"
 
-HOUSEHOLD_WEATHER_AT_INTERVIEW_SQL = "WITH" + LOCATION_WEATHER_CTE + """,
+INTERVIEW_MONTHS_CTE = """
 hh AS (
   SELECT DISTINCT source_file, code, year, hhid, loc_id, make_date(int_year, int_month, 1) AS timestamp
   FROM area_module WHERE int_year IS NOT NULL AND int_month BETWEEN 1 AND 12
-)
+)"""
+
+HOUSEHOLD_WEATHER_AT_INTERVIEW_SQL = "WITH" + LOCATION_WEATHER_CTE + "," + INTERVIEW_MONTHS_CTE + """
 SELECT h.source_file, h.code, h.year, h.hhid, h.loc_id, h.timestamp, lw.haz_t, lw.haz_tx35, lw.haz_r, lw.haz_spi6
 FROM hh h LEFT JOIN lw USING (code, year, loc_id, timestamp)"""
+
+HOUSEHOLD_WEATHER_EXPOSURE_SQL = "WITH" + LOCATION_WEATHER_CTE + "," + INTERVIEW_MONTHS_CTE + """,
+usual AS (
+  SELECT code, year, loc_id, avg(haz_t) AS haz_t, avg(haz_tx35) AS haz_tx35, avg(haz_r) AS haz_r
+  FROM lw GROUP BY code, year, loc_id
+),
+recent AS (
+  SELECT h.code, h.year, h.loc_id, h.timestamp, count(*) AS months,
+    avg(lw.haz_t) AS haz_t, avg(lw.haz_tx35) AS haz_tx35, avg(lw.haz_r) AS haz_r
+  FROM (SELECT DISTINCT code, year, loc_id, timestamp FROM hh) h
+  JOIN lw ON lw.code = h.code AND lw.year = h.year AND lw.loc_id = h.loc_id
+    AND lw.timestamp <= h.timestamp AND lw.timestamp > h.timestamp - INTERVAL 12 MONTH
+  GROUP BY ALL
+)
+SELECT h.source_file, h.code, h.year, h.hhid, h.loc_id, h.timestamp, coalesce(r.months, 0) AS months,
+  r.haz_t AS haz_t_12m, r.haz_tx35 AS haz_tx35_12m, r.haz_r AS haz_r_12m,
+  r.haz_t - u.haz_t AS haz_t_dev, r.haz_tx35 - u.haz_tx35 AS haz_tx35_dev, r.haz_r - u.haz_r AS haz_r_dev
+FROM hh h LEFT JOIN recent r USING (code, year, loc_id, timestamp) LEFT JOIN usual u USING (code, year, loc_id)"""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLE_NAMES = (
     "survey_catalog", "persons", "area_module", "price_factors", "official_rates",
     "survey_registry", "h3_cells", "cell_boundaries", "weather_files", "weather_monthly",
-    "variable_list",
+    "variable_list", "cell_shapes", "module_records", "published_outputs",
 )
 
 

@@ -10,7 +10,8 @@ import duckdb
 
 TABLES = (
     "survey_catalog", "persons", "area_module", "price_factors", "official_rates", "survey_registry",
-    "h3_cells", "cell_boundaries", "weather_files", "weather_monthly", "variable_list",
+    "h3_cells", "cell_boundaries", "weather_files", "weather_monthly", "variable_list", "cell_shapes",
+    "module_records", "published_outputs",
 )
 
 

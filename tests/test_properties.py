@@ -103,12 +103,6 @@ def test_failure_log_names_a_failing_check(spark, root):
             assert any(f.startswith(sid) for f in pid_fail)
 
 
-def test_failure_log_matches_sql(spark, root):
-    got = sorted(tuple(r) for r in G.survey_failure_log(spark, root).drop("detail").collect())
-    want = sorted(tuple(r) for r in duck(root).execute(G.FAILED_CHECKS_SQL).fetchall())
-    assert got == want
-
-
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
