@@ -1,6 +1,7 @@
 """Preparing a training corpus: filter, deduplicate, decontaminate and mix the documents.
 
 Each stage takes the documents that the one before has kept, and is written and read again before the next.
+Documents are told apart by `doc_id`: rows without one are left out, and rows that share one are kept or dropped together.
 """
 
 from __future__ import annotations
