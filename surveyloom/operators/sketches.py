@@ -37,13 +37,12 @@ def _closer(lo_value, lo_share, hi_value, hi_share, p):
 
 def weighted_quantiles(df: DataFrame, by: str, value: str, weight: str, probs, tolerance: float = 0.01,
                        eps: float = 1e-4) -> DataFrame:
-    """Per ``by`` group and probability p, a value whose weighted share of rows at or below it is within
-    ``tolerance`` of p.  Returns ``(by, decile, value)`` with ``decile`` numbering ``probs`` from 1.
+    """Per ``by`` group and probability p, a value with at most p + ``tolerance`` of the weight strictly below it
+    and at least p - ``tolerance`` at or below it.  Returns ``(by, decile, value)`` with ``decile`` numbering
+    ``probs`` from 1.
 
-    For each p the two values around it are compared: the last one whose share is below p and the first
-    one whose share reaches p; the nearer one is returned.  When no value is within the tolerance (one
-    value holds more weight than it allows), this is still the best available value.
-    Rows must have a non-NULL value and a positive weight.
+    Bucket ends are used where one lies within the tolerance; elsewhere the exact quantile is, which also holds when
+    one value carries much of the weight.  Rows must have a non-NULL value and a positive weight.
     """
     v, w = F.col(value), F.col(weight)
     keyed = df.select(F.col(by), v.alias("_v"), w.alias("_w"), _bucket_key(v, eps).alias("_k"))
@@ -70,14 +69,14 @@ def weighted_quantiles(df: DataFrame, by: str, value: str, weight: str, probs, t
     close = hits.filter(settled).select(
         by, "decile", _closer(F.col("_prev_vmax"), F.col("_lo"), F.col("_vmax"), F.col("_hi"), p).alias("value"))
     wide = hits.filter(~settled).select(
-        by, "_k", "decile", "p", "_prev_vmax", "_before", "_cum", "_tot")
+        by, "_k", "decile", "p", "_before", "_cum", "_tot")
     values = keyed.join(wide.select(by, "_k").distinct(), [by, "_k"], "left_semi").groupBy(by, "_k", "_v").agg(
         F.sum("_w").alias("_vw"))
     within = Window.partitionBy(by, "_k").orderBy("_v")
     values = values.withColumn("_run", F.sum("_vw").over(within.rowsBetween(Window.unboundedPreceding,
                                                                              Window.currentRow)))
     values = values.withColumns({
-        "_prev_v": F.lag("_v").over(within), "_prev_run": F.coalesce(F.lag("_run").over(within), F.lit(0)),
+        "_prev_run": F.coalesce(F.lag("_run").over(within), F.lit(0)),
         "_next_v": F.lead("_v").over(within)})
     # Each share is worked out once and serves as the end of one value and the start of the next.
     through = F.when(F.col("_next_v").isNull(), F.col("_cum")).otherwise(F.col("_before") + F.col("_run"))
@@ -85,10 +84,7 @@ def weighted_quantiles(df: DataFrame, by: str, value: str, weight: str, probs, t
         "*", (through / F.col("_tot")).alias("_share_hi"),
         ((F.col("_before") + F.col("_prev_run")) / F.col("_tot")).alias("_share_lo"),
     ).filter((F.col("_share_lo") < p) & (F.col("_share_hi") >= p))
-    refined = crossed.select(
-        by, "decile",
-        _closer(F.coalesce(F.col("_prev_v"), F.col("_prev_vmax")), F.col("_share_lo"), F.col("_v"),
-                F.col("_share_hi"), p).alias("value"))
+    refined = crossed.select(by, "decile", F.col("_v").alias("value"))
     return close.unionByName(refined).select(by, F.col("decile").cast("int").alias("decile"), "value")
 
 

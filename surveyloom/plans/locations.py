@@ -105,8 +105,7 @@ def prepare_locations(spark: SparkSession, root: str, out: str | None = None) ->
 def write_outputs(spark: SparkSession, rows: DataFrame, skipped: DataFrame, path: str) -> DataFrame:
     """Write rows in one folder per `name`, but for skipped names, whose folders stay; returns rows per name written."""
     rows = rows.join(skipped, "name", "left_anti")
-    (rows.hint("rebalance", "name").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("name").parquet(path))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("name").parquet(path)
     written = spark.read.schema(rows.schema).parquet(path).groupBy("name").agg(F.count("*").alias("n_rows"))
     return written.join(skipped, "name", "left_anti")
 

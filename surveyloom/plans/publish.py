@@ -37,7 +37,7 @@ from ..session import new_run_dir
 from ..sources.tables import Tables
 from . import catalog as CP
 from . import persons as P
-from .gates import SurveyChecks
+from .gates import DUPLICATE_HOUSEHOLD_GATE_SQL, FAILED_CHECKS_SQL, SurveyChecks
 
 PARTITION_COLUMNS = ("code", "year")
 
@@ -207,7 +207,10 @@ class SurveyRun:
         write_partitioned(cells, f"{self.out}/cells")
         self.t.variable_list.coalesce(1).write.mode("overwrite").parquet(f"{self.out}/dictionary")
 
-        self.added = R.observation_rows(published, self._names())
+        # A person with several price-factor rows is published once for each, so written rows are what counts.
+        written = self.published("persons").groupBy("code", "year").agg(F.count("*").alias("ind_obs"))
+        counted = published.drop("ind_obs").join(written, ["code", "year"], "left")
+        self.added = R.observation_rows(counted, self._names())
         if register:
             R.write_version(self.spark, self.out, R.append(previous, self.added))
         return self.added
@@ -270,3 +273,27 @@ def resume_survey_run(spark: SparkSession, root: str, out: str) -> DataFrame:
     run = SurveyRun(spark, Tables(spark, root), out)
     return run.run()
 
+
+# ---------------------------------------------------------------------------
+# The registry rows a run adds stated in SQL, for the tests
+# ---------------------------------------------------------------------------
+
+ADDED_SURVEYS_SQL = "WITH" + P.HARMONISED_PERSONS_CTE + """,
+published AS (
+  SELECT DISTINCT stem, code, year, survname, person_file FROM (""" + CP.RESOLVE_SURVEY_MODULES_SQL + """)
+  WHERE stem NOT IN (SELECT sid FROM (""" + FAILED_CHECKS_SQL + """))
+),
+counts AS (
+  SELECT p.source_file, 'ind' AS level, count(*) AS obs FROM complete p
+  LEFT JOIN area_module a ON a.source_file = p.sid || 'SPAT.dta' AND a.hhid = p.hhid
+  LEFT JOIN price_factors f ON f.code = p.code AND f.year = p.year AND f.survname = p.survname
+    AND f.datalevel = CASE WHEN p.code IN ('CHN', 'IND') THEN p.urban ELSE 2 END
+  GROUP BY p.source_file
+  UNION ALL
+  SELECT source_file, 'hh', households FROM (""" + DUPLICATE_HOUSEHOLD_GATE_SQL + """)
+)
+SELECT CASE WHEN p.code = 'CIV' THEN 'Côte d`Ivoire' ELSE n.countryname END AS countryname, p.code, p.year, p.survname,
+  l.level, CAST(coalesce(c.obs, 0) AS BIGINT) AS obs, 'GMD' AS source
+FROM published p CROSS JOIN (VALUES ('ind'), ('hh')) l(level)
+LEFT JOIN (""" + CP.SURVEY_COUNTRY_NAMES_SQL + """) n ON n.code = p.code
+LEFT JOIN counts c ON c.source_file = p.person_file AND c.level = l.level"""

@@ -32,7 +32,8 @@ def stage_weather(spark: SparkSession, root: str, out: str | None = None) -> Dat
     """Republish weather rows of qualifying files, partitioned by country, with the variable list."""
     t = Tables(spark, root)
     out = out or new_run_dir(spark, "weather")
-    (staged_weather(t).hint("rebalance", "code").write.mode("overwrite")
+    # Source files hold one country each, so rows are written from the scan without a shuffle.
+    (staged_weather(t).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("code").parquet(f"{out}/weather"))
     t.variable_list.filter(F.col("weather") == 1).coalesce(1).write.mode("overwrite").parquet(f"{out}/weather_varlist")
     return spark.read.parquet(f"{out}/weather").select("code", "source_file", "h3", "timestamp", *K.WEATHER_INDICES)

@@ -42,17 +42,9 @@ def test_weighted_deciles_within_tolerance(spark, root):
         values = g.sort_values("decile")["value"].to_numpy()
         assert np.all(np.diff(values) >= 0)
         for k, v in zip(g.sort_values("decile")["decile"], values):
-            share = data.loc[data["welf_ppp_2021"] <= v, "weight"].sum() / total
             assert v in set(data["welf_ppp_2021"])
-            if abs(share - k / 10) <= 0.01 + 1e-12:
-                continue
-            # One value can hold more weight than the tolerance allows (a household's members
-            # share its welfare); then no value is close enough and the nearest one is expected.
-            by_value = data.groupby("welf_ppp_2021")["weight"].sum().sort_index()
-            cdf = by_value.cumsum() / total
-            assert not ((cdf - k / 10).abs() <= 0.01).any()
-            best = (cdf - k / 10).abs().min()
-            assert abs(share - k / 10) <= best + 1e-12
+            below, upto = (data.loc[m, "weight"].sum() / total for m in (data["welf_ppp_2021"] < v, data["welf_ppp_2021"] <= v))
+            assert below <= k / 10 + 0.01 + 1e-12 and upto >= k / 10 - 0.01 - 1e-12
 
 
 def test_distinct_households(spark, root):

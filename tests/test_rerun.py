@@ -1,13 +1,15 @@
-"""A survey run on data whose surveys are all registered already."""
+"""What a survey run publishes and registers, and a second run on data whose surveys are all registered already."""
 
 from __future__ import annotations
 
 import os
 
-from surveyloom.plans.publish import SurveyRun
+from surveyloom.operators import registry
+from surveyloom.plans.publish import ADDED_SURVEYS_SQL, SurveyRun, location_cells
 from surveyloom.session import new_run_dir
 from surveyloom.sources.tables import Tables
 
+from .compare import assert_same_rows, duck, rows_of_spark, rows_of_sql
 from .conftest import data_dir
 
 
@@ -23,3 +25,27 @@ def test_registered_surveys_are_not_published_again(spark):
     for table in ("persons", "households"):
         assert second.published(table).count() == 0
         assert second.published(table).columns == first.published(table).columns
+
+
+def test_a_run_registers_what_it_publishes(spark, root):
+    run = SurveyRun(spark, Tables(spark, root), new_run_dir(spark, "registered"))
+    added = rows_of_spark(run.run())
+    want = rows_of_sql(duck(root), ADDED_SURVEYS_SQL)
+    # Repeated rows make every survey of the odd tables fail a check.
+    assert added or root.endswith("odd")
+    assert_same_rows(added, want)
+
+    before = rows_of_spark(run.t.survey_registry.select(*registry.REGISTRY_COLUMNS))
+    assert_same_rows(rows_of_spark(registry.latest_version(spark, run.out)), before + want)
+
+    keys = {(r[1], r[2]) for r in before + want if r[6] == "GMD"}
+    files = {}
+    for path, *rest in rows_of_spark(run.t.h3_cells.select("source_path", "code", "year", "loc_id", "h3_7")):
+        files.setdefault(path, []).append((path, *rest))
+    cells = []
+    for code, year in keys:
+        start = f"{code}_{year}"
+        found = [p for p in files if (n := p.split("/")[-1]).startswith(start) and n.endswith("_H3.dta") and len(n) > len(start) + 7]
+        cells += files[found[0]] if len(found) == 1 else []
+    got = location_cells(spark, run.t, run.out)[0].select("source_path", "code", "year", "loc_id", "h3_7")
+    assert_same_rows(rows_of_spark(got), cells)
