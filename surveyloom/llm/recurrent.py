@@ -22,8 +22,8 @@ FREQUENT = CLASSES * PER_CLASS
 HIDDEN = 32
 # Words whose counts every task holds; rarer words meet their counts in a join.
 HELD_WORDS = 200_000
-# The network, and nothing else, is fitted on about this many documents, dealt to this many tasks.
-SAMPLE_DOCS, TRAINERS, ROUNDS = 3000, 4, 3
+# The network reads all training text in each round, in lessons of about this many words that are taught apart.
+LESSON, ROUNDS = 1_000_000, 3
 STREAMS, STEPS = 32, 32
 RATE = 0.01
 END = -1
@@ -228,25 +228,57 @@ class Lexicon:
         return np.insert(output, words.first[1:], FREQUENT - 1), words.first + np.arange(len(words.first)), at, held
 
 
-def fit(spark: SparkSession, docs: DataFrame, lexicon: Lexicon, other: float, n_docs: int) -> Parameters:
-    """Train on a documented sample: several tasks train on their own documents, and their weights are averaged."""
+def lessons(spark: SparkSession, docs: DataFrame, lexicon: Lexicon, n: int) -> DataFrame:
+    """All texts as output numbers, dealt into rows of whole documents; `n` is the count of their words and ends.
+
+    The number of rows grows with `n`.  Documents stand in the order of their keys.
+    """
+    parts = max(1, -(-n // LESSON))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in batches_of(whole, 0):
+                tokens, first, *_ = lexicon.tokens(Words(batch.column(0), lower=True))
+                buffers = [None, pa.py_buffer((2 * first).astype(np.int32)), pa.py_buffer(tokens.astype(np.int16))]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(1), batch.column(2), pa.Array.from_buffers(pa.binary(), batch.num_rows, buffers)],
+                    ["lesson", "key", "tokens"])
+
+    def bind(table: pa.Table) -> pa.Table:
+        return pa.table({"tokens": pa.array([b"".join(table.sort_by("key").column("tokens").to_pylist())], pa.binary())})
+
+    coded = docs.select("text", F.pmod("key", F.lit(parts)).alias("lesson"), "key").mapInArrow(
+        encode, "lesson long, key long, tokens binary")
+    return landed(spark, coded.repartition(parts, "lesson").groupBy("lesson").applyInArrow(bind, "tokens binary"), "language-model-lessons")
+
+
+def fit(spark: SparkSession, docs: DataFrame, lexicon: Lexicon, other: float, n: int) -> Parameters:
+    """Train on every document: each round teaches all lessons from the same weights and averages what they give."""
     p = new_parameters(lexicon.frequent_counts, other)
-    share = min(1.0, SAMPLE_DOCS / max(1, n_docs))
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)).select("doc_id", "text")
-    sample = landed(spark, sample.repartition(TRAINERS, "doc_id"), "language-model-sample")
+    taught = lessons(spark, docs, lexicon, n)
     for _ in range(ROUNDS):
         start = p
 
-        def teach(table: pa.Table) -> pa.Table:
-            seen = [lexicon.tokens(Words(b.column("text"), lower=True))[0] for w in table.to_batches() for b in batches_of(w, 1)]
-            better = train(start, np.concatenate(seen))
-            return pa.table({"name": list(better), "value": [v.tobytes() for v in better.values()]})
-
-        parts: dict[str, list[np.ndarray]] = {}
-        for name, value in sample.groupBy(F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.lit(TRAINERS)).alias("g")).applyInArrow(
-                teach, "name string, value binary").toLocalIterator():
-            parts.setdefault(name, []).append(np.frombuffer(value, np.float32).reshape(p[name].shape))
-        p = {k: np.mean(parts[k], axis=0) for k in p} if parts else p
+        def teach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total, size = {k: np.zeros(v.shape) for k, v in start.items()}, 0
+            for batch in batches:
+                for lesson in batch.column(0):
+                    tokens = np.frombuffer(lesson.as_buffer(), np.int16).astype(np.int32)
+                    for k, v in train(start, tokens).items():
+                        total[k] += len(tokens) * v
+                    size += len(tokens)
+            if size:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(list(total)), pa.array([v.tobytes() for v in total.values()], pa.binary()), pa.array([size] * len(total))],
+                    ["name", "value", "size"])
+
+        # Written first, as the driver reads one partition after another.
+        parts = landed(spark, taught.mapInArrow(teach, "name string, value binary, size long"), "language-model-weights")
+        total, size = {k: np.zeros(v.shape) for k, v in p.items()}, dict.fromkeys(p, 0)
+        for name, value, weight in parts.toLocalIterator():
+            total[name] += np.frombuffer(value).reshape(total[name].shape)
+            size[name] += weight
+        p = {k: (total[k] / size[k]).astype(np.float32) if size[k] else v for k, v in p.items()}
     return p
 
 
@@ -258,19 +290,19 @@ def score(spark: SparkSession, docs: DataFrame) -> DataFrame:
     A-Z and a-z are alike.  A NULL text is an empty one.  Repeated rows are scored each.  Without any training
     document, all words are unknown.
 
-    Word counts cover all training documents.  Only the network's weights come from a sample.
+    Word counts and the network's weights both come from all training documents.
     """
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0, F.lit(False))
     docs = docs.select("doc_id", "text", held_out.alias("held_out"), F.xxhash64("doc_id", "text").alias("key"))
     training = docs.where("NOT held_out")
     counts = landed(spark, word_counts(training), "word-counts")
-    n, v, n_docs = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*"), F.coalesce(F.max(F.when(F.col("word") == END, F.col("c"))), F.lit(0))).first()
+    n, v = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
     lexicon = Lexicon([tuple(r) for r in counts.orderBy(F.desc("c"), "word").limit(HELD_WORDS).collect()])
     frequent = lexicon.frequent_counts
     other, kinds = n - frequent.sum(), v - np.count_nonzero(frequent)
     # Smoothed totals: of all words, and of those that share the network's last class.
     total, rest_total = n + 0.1 * (v + 1), other + 0.1 * (kinds + 1)
-    p = fit(spark, training, lexicon, other, n_docs)
+    p = fit(spark, training, lexicon, other, n)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         base = np.log10((lexicon.count + 0.1) / total)

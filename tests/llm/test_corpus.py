@@ -124,6 +124,13 @@ def test_language_model_beats_word_counts_on_held_out_text():
     assert after > before / 2
 
 
+def test_language_model_learns_from_every_training_document(spark):
+    # Made up: one long text with a fixed order of words among many texts of one word.
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "IF(id = 17, repeat('one two three four five ', 4000), 'x') AS text")
+    row = recurrent.score(spark, docs).where("doc_id = 17").first()
+    assert not row.held_out and row.score > row.base_score / 2
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     for job in (word_repeats.remove_repeated_words, byte_repeats.remove_repeated_bytes, near_duplicates.duplicate_classes,
