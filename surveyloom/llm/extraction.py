@@ -28,6 +28,7 @@ BLOCKS = frozenset(
     "html body article main section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr td th"
     " blockquote pre figure figcaption address hr center details summary fieldset caption".split()) | BOILERPLATE_TAGS
 CONTAINERS = frozenset("html body article main section div td".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # A start tag on the left ends an open element on the right, as in pages that leave out end tags.
 IMPLIED_END = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
@@ -83,8 +84,8 @@ def main_text(page: str | None) -> str:
 
     Text length and punctuation are summed per tag path and divided by the path's nodes.  Both ratios
     are smoothed over neighbouring nodes and multiplied; nodes at or above half the mean
-    are content.  The smallest container that holds nearly all of their text is the article, and
-    all its blocks are returned, so short headings and last lines stay.
+    are content.  The smallest container that holds all of them and the headings before them is the article,
+    or the <article> or <main> element around it.  All its blocks are returned, so short parts and last lines stay.
     """
     blocks = list(text_blocks(page or ""))
     if len(blocks) < 2:
@@ -99,13 +100,13 @@ def main_text(page: str | None) -> str:
         ratio = np.pad((np.bincount(path, feature) / nodes)[path], 1, "edge")
         score *= (ratio[:-2] + 2 * ratio[1:-1] + ratio[2:]) / 4
     content = score >= score.mean() / 2
-    held: dict[int, float] = {}
-    for (_, containers, _), size, good in zip(blocks, length, content):
-        if good:
-            for c in containers:
-                held[c] = held.get(c, 0.0) + size
-    enough = 0.9 * length[content].sum()
-    article = max((c for c, size in held.items() if size >= enough), default=None)
+    last = np.flatnonzero(content)[-1]
+    wanted = [set(containers) for i, (tags, containers, _) in enumerate(blocks)
+              if content[i] or i < last and not HEADINGS.isdisjoint(tags)]
+    article = max(set.intersection(*wanted), default=None)
+    tags, containers, _ = blocks[last]
+    named = [n for t, n in zip((t for t in tags if t in CONTAINERS), containers) if t in ("article", "main") and n <= (article or 0)]
+    article = max(named, default=article)
     return "\n".join(text for _, containers, text in blocks if article is None or article in containers)
 
 

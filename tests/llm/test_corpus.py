@@ -115,6 +115,17 @@ def test_main_text():
     assert extraction.main_text(None) == ""
 
 
+def test_main_text_keeps_titles_and_short_parts():
+    long = "".join(f"<p>Paragraph {i}, which is long enough, and has its marks; it goes on.</p>" for i in range(40))
+    lines = [f"Paragraph {i}, which is long enough, and has its marks; it goes on." for i in range(40)]
+    for page, want in (
+            (f"<article><h1>Title</h1><div>{long}</div></article>", ["Title", *lines]),
+            (f"<div><h1>Title</h1><div>{long}</div></div>", ["Title", *lines]),
+            (f"<article><section><p>Short, but a part.</p></section><section>{long}</section></article>", ["Short, but a part.", *lines]),
+            (f"<article><div>{long}</div><section><ul><li>Last</ul></section></article>", [*lines, "Last"])):
+        assert extraction.main_text(f"<html><body><nav>Home</nav>{page}<footer>(c)</footer></body></html>").split("\n") == want
+
+
 def test_language_model_beats_word_counts_on_held_out_text():
     tokens = np.tile(np.array([1, 2, 3, 4, 1023], np.int32), 4000)
     start = recurrent.new_parameters(np.bincount(tokens, minlength=1024).astype(float), 0)
