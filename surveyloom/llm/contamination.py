@@ -1,7 +1,8 @@
 """Benchmark passages inside documents: latent semantic search, then word-order and answer checks.
 
 Benchmark passages span a latent space, found by a randomised decomposition of their TF-IDF matrix.  Every passage of
-every document is projected into it, and pairs with a high cosine are compared word by word.
+every document is projected into it, and pairs with a high cosine are compared word by word.  Verbatim copies of whole
+items are looked up by their first words as well, so that neither short items nor large benchmarks lose any.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveyloom.llm.repeats import batches_of
-from surveyloom.llm.tokens import Words
+from surveyloom.llm.tokens import Words, windows
 from surveyloom.sources.tables import read_table
 
 PASSAGE, STEP = 24, 8
@@ -24,6 +25,8 @@ MIN_COSINE = 0.5
 MIN_KNOWN = 0.2
 COPIED, PARAPHRASED = 0.8, 0.6
 ANSWER_WORDS = 5
+# Verbatim copies are looked up by so many first words of an item, or by all of a shorter one.
+FIRST_WORDS = 8
 # Benchmark items searched for in one pass over the documents; more items take more passes.
 BLOCK_ITEMS = 5000
 
@@ -41,6 +44,41 @@ def common_words(item: np.ndarray, text: np.ndarray) -> int:
     return len(item) - row.bit_count()
 
 
+class Verbatim:
+    """Finds whole items in texts, word for word."""
+
+    def __init__(self, items: list[np.ndarray]):
+        # Width and fingerprint of the first words, then the item's length, then its words.
+        self.items: dict[int, dict[int, dict[int, dict[bytes, list[int]]]]] = {}
+        for i, item in enumerate(items):
+            if len(item):
+                width = min(len(item), FIRST_WORDS)
+                start = int(windows(item[:width], width)[0])
+                same = self.items.setdefault(width, {}).setdefault(start, {}).setdefault(len(item), {})
+                same.setdefault(item.tobytes(), []).append(i)
+        self.starts = {width: np.array(sorted(known), np.uint64) for width, known in self.items.items()}
+
+    def find(self, text: Words) -> set[tuple[int, int]]:
+        """(text, item) for every item that stands in a text of the batch."""
+        found = set()
+        for width, starts in self.starts.items():
+            runs = windows(text.hash, width)
+            at = np.minimum(np.searchsorted(starts, runs), len(starts) - 1)
+            hits = np.flatnonzero(starts[at] == runs)
+            docs = np.searchsorted(text.first, hits, side="right") - 1
+            if width < FIRST_WORDS:
+                # These words are the whole item, so one place in each text will do, if it does not run into the next.
+                inside = hits + width <= text.first[docs + 1]
+                hits, docs = hits[inside], docs[inside]
+                _, one = np.unique(docs * len(starts) + at[hits], return_index=True)
+                hits, docs = hits[one], docs[one]
+            for place, doc in zip(hits.tolist(), docs.tolist()):
+                for n, same in self.items[width][int(runs[place])].items():
+                    if place + n <= text.first[doc + 1]:
+                        found.update((doc, i) for i in same.get(text.hash[place:place + n].tobytes(), ()))
+        return found
+
+
 def document_counts(docs: DataFrame, vocabulary: np.ndarray) -> tuple[np.ndarray, int]:
     """In how many documents each word of the vocabulary stands, and the number of documents."""
 
@@ -113,6 +151,7 @@ def _search(spark: SparkSession, docs: DataFrame, ids: list[int], texts: list[st
     latent = (basis * weight[:, None]).astype(np.float32)
     square = np.append(weight**2, rare**2)
     item_of = np.array([i for i, _, _ in cuts])
+    verbatim = Verbatim(items)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -146,6 +185,9 @@ def _search(spark: SparkSession, docs: DataFrame, ids: list[int], texts: list[st
                         answer = item[-ANSWER_WORDS:]
                         if share >= COPIED or share >= PARAPHRASED and common_words(answer, region) >= PARAPHRASED * len(answer):
                             found[pair] = max(found.get(pair, (0, 0)), (float(cosine[p, q]), share), key=lambda x: x[1])
+                for pair in verbatim.find(text):
+                    if found.get(pair, (0, 0))[1] < 1:
+                        found[pair] = (1.0, 1.0)
                 pairs = list(found)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).take(pa.array([d for d, _ in pairs], pa.int64())),
@@ -160,7 +202,8 @@ def leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, block_item
     """(doc_id, item_id, cosine, shared_words) for every benchmark item that a document holds.
 
     An item counts as held if at least 80 % of its words stand near each other in its order, or 60 % and most of its
-    last words, where the answer is.  A-Z and a-z are alike.  Documents and items that are NULL or have no
+    last words, where the answer is.  Verbatim copies are all found, however short; altered ones if the latent search
+    meets them.  A verbatim copy that it misses has a cosine of 1.  A-Z and a-z are alike.  Documents and items that are NULL or have no
     word match nothing.  Repeated rows are judged each.  The benchmark is the query set: it reaches the
     tasks in blocks of `block_items` items, and every block is held against all documents.
     """

@@ -99,6 +99,17 @@ def test_benchmark_leaks(spark, docs):
     assert {(r.doc_id, r.item_id) for r in contamination.leaks(spark, docs, items).collect()} == {(3, 7), (4, 7)}
 
 
+def test_verbatim_copies_of_short_items_are_found(spark):
+    # Made up: the items' words are common in all documents, and the words around them are not.
+    common = prose(5, 12)
+    texts = [" ".join([*prose(50 + i, 60), *common[::-1], *prose(90 + i, 60)]) for i in range(20)]
+    texts[3] += " " + " ".join(common[:9]).upper() + " " + " ".join(prose(7, 60))
+    texts[4] += " " + " ".join(common[5:9])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(common[:9])), (2, " ".join(common[5:9]))], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in contamination.leaks(spark, docs, items).collect()} == {(3, 1), (3, 2), (4, 2)}
+
+
 def test_url_rules(spark):
     pages = spark.createDataFrame([
         (1, "http://A.org/x?q"), (2, "https://b.example.org/es/1"), (3, "http://x.com/de/1"), (4, None), (5, "no scheme")],
