@@ -29,7 +29,8 @@ def observations(t: Tables, spark: SparkSession, root: str) -> DataFrame:
     hh = HP.with_outcomes(t).filter((F.col("welf_ppp_2021") > 0) & (F.col("weight") > 0))
     hh = derive.dwelling_flags(hh).withColumn("_stem", file_stem(F.col("source_file")))
     hw = WP.household_weather_at_interview(spark, root).select(
-        F.col("hhid"), file_stem(F.col("source_file")).alias("_stem"), "haz_t", "haz_tx35", "haz_r", "haz_spi6")
+        F.col("hhid"), file_stem(F.col("source_file")).alias("_stem"), F.struct("code", "year", "loc_id").alias("place"), "timestamp",
+        "haz_t", "haz_tx35", "haz_r", "haz_spi6")
     return hh.join(hw, ["_stem", "hhid"]).withColumn("ln_welf_ppp_2021", F.log("welf_ppp_2021"))
 
 
