@@ -38,6 +38,9 @@ EDUCATION_THRESHOLDS_ALIGNED = {
 # Primary columns filled row by row from an alias when NULL.
 ALIASES = (("code", "countrycode"), ("hhsize", "hsize"), ("weight", "weight_p"), ("subnatid1", "subnatid"))
 
+# Types of person columns that the measures use but the dictionary, which describes outputs, does not list.
+INPUT_TYPES = {"age": "int", "relationharm": "int"}
+
 # Person columns that must be present for a row to enter the welfare measures.
 REQUIRED_PERSON_COLUMNS = ("welfare", "weight", "urban")
 

@@ -33,6 +33,31 @@ def pad_columns(df: DataFrame, columns: dict) -> DataFrame:
     return df.withColumns(missing) if missing else df
 
 
+def fit_types(df: DataFrame, types: dict, misfit: str = "_misfit") -> tuple[DataFrame, bool]:
+    """Columns whose stored type can hold values that their type in ``types`` cannot, converted value by value.
+
+    ``misfit`` names a column whose value does not fit in a row (NULL where all do); the value itself becomes NULL.
+    Blank text is a missing value.  Returns the table, and whether any column needed converting; if none did, the
+    table is unchanged and no row has to be looked at.
+    """
+    stored, fitted, wrong = dict(df.dtypes), {}, []
+    for name, kind in types.items():
+        value = F.col(name)
+        if stored.get(name) == "string" and kind != "string":
+            value = F.when(F.trim(value) != "", F.trim(value))
+            number = value.try_cast("double")
+            whole = F.when(number == F.floor(number), number).try_cast("int")
+            fitted[name] = whole if kind == "int" else number if kind == "double" else value.try_cast(kind)
+        elif stored.get(name) in ("double", "float", "bigint") and kind == "int":
+            fitted[name] = F.when(value.between(-2147483648, 2147483647), value)
+        else:
+            continue
+        wrong.append(F.when(value.isNotNull() & fitted[name].isNull(), F.lit(name)))
+    if not fitted:
+        return df, False
+    return df.withColumns({misfit: F.coalesce(*wrong), **fitted}), True
+
+
 def harmonise(persons: DataFrame, aliases=K.ALIASES) -> DataFrame:
     """Fill primary columns from their aliases per row; add ``sid`` and ``module``."""
     present = set(persons.columns)

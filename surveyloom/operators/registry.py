@@ -4,19 +4,18 @@ A run appends its rows only after every data table is written, so a survey
 appears in the registry only once its outputs are complete.  The registry is
 kept under ``{out}/registry`` as versions ``v={n}``, each one CSV file holding
 the whole registry; a run writes a new version and never rewrites an old one,
-so a run stopped part-way leaves the previous version intact.
+so a run stopped part-way leaves the previous version intact.  Runs that overlap
+in time take the next number in turn, each adding to what the other has written.
 """
 
 from __future__ import annotations
 
-import time
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from ..functions import constants as K
+from ..sources.versions import Folder
 
 REGISTRY_SCHEMA = StructType([
     StructField("countryname", StringType()), StructField("code", StringType()), StructField("year", IntegerType()),
@@ -31,21 +30,19 @@ CSV_FORMAT = {
 REGISTRY_COLUMNS = [f.name for f in REGISTRY_SCHEMA.fields]
 
 
-def registry_root(out: str) -> str:
-    return f"{out.rstrip('/')}/registry"
+# What tells a survey's registry rows apart.
+REGISTRY_KEYS = ("code", "year", "survname", "level", "source")
+
+
+def versions(spark: SparkSession, out: str) -> Folder:
+    return Folder(spark, f"{out.rstrip('/')}/registry", REGISTRY_SCHEMA, "csv", CSV_FORMAT)
 
 
 def latest_version(spark: SparkSession, out: str) -> DataFrame | None:
-    """The newest complete registry version under ``out``, or None when none was written."""
-    schema = StructType(REGISTRY_SCHEMA.fields + [StructField("v", LongType())])
-    try:
-        df = spark.read.schema(schema).options(**CSV_FORMAT).csv(registry_root(out))
-        versions = [r["v"] for r in df.select("v").distinct().collect()]
-    except AnalysisException:
-        return None
-    if not versions:
-        return None
-    return df.filter(F.col("v") == max(versions)).drop("v")
+    """The newest registry version under ``out``, or None when none was written."""
+    folder = versions(spark, out)
+    number = folder.newest()
+    return None if number is None else folder.read(number)
 
 
 def current(spark: SparkSession, out: str, base: DataFrame) -> DataFrame:
@@ -67,11 +64,16 @@ def append(previous: DataFrame, added: DataFrame) -> DataFrame:
     return fix_country_names(previous.unionByName(added, allowMissingColumns=True)).select(*REGISTRY_COLUMNS)
 
 
-def write_version(spark: SparkSession, out: str, registry: DataFrame) -> str:
-    """Write ``registry`` as one CSV file in a new version folder and return its path."""
-    path = f"{registry_root(out)}/v={time.time_ns()}"
-    registry.coalesce(1).write.options(**CSV_FORMAT).csv(path)
-    return path
+def extended(previous: DataFrame, added: DataFrame) -> DataFrame:
+    """``append`` without the surveys that another run has registered in the meantime."""
+    known = previous.select(*[F.col(c).alias(f"_{c}") for c in REGISTRY_KEYS]).distinct()
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in REGISTRY_KEYS]
+    return append(previous, added.join(known, same, "left_anti"))
+
+
+def register(spark: SparkSession, out: str, base: DataFrame, added: DataFrame) -> int:
+    """Add rows to the newest registry under ``out``, or to ``base`` before the first; returns the new version's number."""
+    return versions(spark, out).update(lambda last: extended(base.select(*REGISTRY_COLUMNS) if last is None else last, added))
 
 
 def observation_rows(published: DataFrame, names: DataFrame, source: str = K.SOURCE_TAG) -> DataFrame:

@@ -23,10 +23,13 @@ from . import persons as P
 
 # Checks in the order a survey meets them; a failing survey is logged with the first.
 CHECK_ORDER = (
-    "registered", "spat_missing", "interview_month", "module_missing", "duplicate_pid", "person_headcount",
+    "registered", "spat_missing", "interview_month", "module_missing", "bad_value", "duplicate_pid", "person_headcount",
     "duplicate_hhid", "household_headcount", "h3_missing", "duplicate_survey",
 )
 
+# Standard errors between a headcount and the official rate beyond which they differ (95 percent confidence).
+CONFIDENCE = 1.96
+
 
 def month_gate(area: DataFrame, limit: float = K.MISSING_MONTH_LIMIT) -> DataFrame:
     g = area.groupBy("source_file").agg(
@@ -63,15 +66,23 @@ def official_national(official: DataFrame, line: float = K.OFFICIAL_LINE, level:
 
 
 def reconcile(person_rates: DataFrame, household_rates: DataFrame, official: DataFrame,
-              digits: int = K.HEADCOUNT_DIGITS) -> DataFrame:
-    """Person- and household-level headcounts against the official rate, rounded half to even."""
+              digits: int = K.HEADCOUNT_DIGITS, tolerance: float | None = None, errors: DataFrame | None = None) -> DataFrame:
+    """Person- and household-level headcounts against the official rate.
+
+    By default both are rounded half to even and must be equal.  With ``tolerance`` they may be that far apart instead.
+    ``errors`` (source_file, std_error) adds the sampling error: a gap within its 95 percent margin passes too.
+    """
     hh = household_rates.select("source_file", F.struct(F.lit("hh").alias("level"), F.col("headcount").alias("rate")).alias("_hh"))
     ind = F.struct(F.lit("ind").alias("level"), F.col("headcount").alias("rate"))
     rates = person_rates.join(hh, "source_file", "left").select(
         "source_file", "code", "year", F.inline(F.array_compact(F.array(ind, "_hh"))))
     off = official_national(official).withColumn("_has", F.lit(True))
     out = rates.join(off, ["code", "year"], "left")
-    differs = F.bround(F.col("rate"), digits) != F.bround(F.col("official"), digits)
+    gap = F.abs(F.col("rate") - F.col("official"))
+    differs = F.bround(F.col("rate"), digits) != F.bround(F.col("official"), digits) if tolerance is None else gap > tolerance
+    if errors is not None:
+        out = out.join(errors.select("source_file", "std_error"), "source_file", "left")
+        differs = differs & (gap > CONFIDENCE * F.coalesce("std_error", F.lit(0.0)))
     fails = (
         F.when(F.col("_has").isNull(), F.lit(0))
         .when(F.col("rate").isNull() | F.col("official").isNull(), F.lit(1))
@@ -82,11 +93,12 @@ def reconcile(person_rates: DataFrame, household_rates: DataFrame, official: Dat
 
 def failure_table(candidates: DataFrame, registered: DataFrame, resolved: DataFrame, month: DataFrame,
                   persons_g: DataFrame, reconciled: DataFrame, households_g: DataFrame,
-                  cells: DataFrame) -> DataFrame:
+                  cells: DataFrame, misfits: DataFrame | None = None) -> DataFrame:
     """One row per candidate stem with every check's outcome and the first failing check.
 
     A stem listed more than once is judged by its first row in run order: country, year, file name, then code,
     survey year and name, NULL first.  All inputs are per-survey or per-file tables, bounded by the number of files.
+    ``misfits`` has the stem of each survey with a value that its column's type cannot hold, and that ``column_name``.
     """
     run_order = F.struct("country", F.col("year").alias("cat_year"), "file_name", F.col("country_code").alias("code"),
                          F.col("survey_year").alias("year"), F.col("survey_acronym").alias("survname"))
@@ -109,11 +121,13 @@ def failure_table(candidates: DataFrame, registered: DataFrame, resolved: DataFr
         df.join(month_f, "spat_file", "left").join(pid_f, "person_file", "left").join(rec, "person_file", "left")
         .join(hh_f, "person_file", "left").join(cells_f, ["code", "year"], "left")
     )
+    df = df.withColumn("column_name", F.lit(None).cast("string")) if misfits is None else df.join(misfits, "stem", "left")
     tests = [
         ("registered", F.col("_registered") == 1, F.lit("registered earlier from the GMD source")),
         ("spat_missing", F.col("spat_file").isNull(), F.lit("no area module rows")),
         ("interview_month", F.col("_month") == 1, F.lit("more than half the area rows lack an interview month")),
         ("module_missing", F.col("person_file").isNull(), F.lit("neither ALL nor GPWG person module")),
+        ("bad_value", F.col("column_name").isNotNull(), F.concat(F.lit("a value of the wrong type in "), F.col("column_name"))),
         ("duplicate_pid", F.col("_pid") == 1, F.lit("a person id occurs more than once")),
         ("person_headcount", F.col("_ind") == 1, F.lit("person headcount differs from the official rate")),
         ("duplicate_hhid", F.col("_hhid") == 1, F.lit("a household id has more than one household row")),
@@ -141,8 +155,10 @@ def failure_table(candidates: DataFrame, registered: DataFrame, resolved: DataFr
 class SurveyChecks:
     """Per-file tables of a survey run, built once and shared by the log and the outputs."""
 
-    def __init__(self, t: Tables, persons_complete: DataFrame | None = None, registry: DataFrame | None = None):
+    def __init__(self, t: Tables, persons_complete: DataFrame | None = None, registry: DataFrame | None = None,
+                 misfits: DataFrame | None = None):
         self.t = t
+        self.misfits = misfits
         self.latest = CP.latest(t)
         self.resolved = CP.resolved(t)
         registry = t.survey_registry if registry is None else registry
@@ -167,7 +183,7 @@ class SurveyChecks:
 
     def table(self) -> DataFrame:
         return failure_table(self.latest, self.registered, self.resolved, self.month, self.persons_g,
-                             self.reconciled, self.households_g, self.cells)
+                             self.reconciled, self.households_g, self.cells, self.misfits)
 
 
 # ---------------------------------------------------------------------------

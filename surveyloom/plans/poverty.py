@@ -23,8 +23,6 @@ from . import weather as WP
 
 # Slices per unit of log welfare in which values are ranked; finer slices give smaller tasks.
 SLICES = 50
-# Standard errors between a headcount and the official rate beyond which they differ (95 percent confidence).
-CONFIDENCE = 1.96
 
 
 def depth_and_inequality(rows: DataFrame, line: float = K.HEADLINE_VALUE) -> DataFrame:
@@ -106,7 +104,7 @@ def poverty_sampling_error(spark: SparkSession, root: str) -> DataFrame:
     """How precise each survey's $3.00 headcount is, and whether the published national rate lies outside its error."""
     t = Tables(spark, root)
     found = sampling_errors(P.with_poverty(t)).join(G.official_national(t.official_rates), ["code", "year"], "left")
-    differs = F.abs(F.col("headcount") - F.col("official")) > CONFIDENCE * F.col("std_error")
+    differs = F.abs(F.col("headcount") - F.col("official")) > G.CONFIDENCE * F.col("std_error")
     return found.select("source_file", "headcount", "psus", "std_error", "official", differs.cast("int").alias("differs"))
 
 

@@ -25,11 +25,13 @@ running again.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import constants as K
+from ..functions.expr import file_stem
 from ..operators import catalog as C
 from ..operators import conform, derive, household
 from ..operators import registry as R
@@ -66,7 +68,7 @@ def conform_to_dictionary(df: DataFrame, columns: list[tuple[str, str]], keep=("
         col = F.col(name)
         if spark_type == "int" and dict(df.dtypes)[name] in ("double", "float"):
             col = F.bround(col, 0)
-        out.append(col.cast(spark_type).alias(name))
+        out.append(col.try_cast(spark_type).alias(name))
         if name == "hhid":
             out.extend(F.col(k) for k in keep if k in present)
     return df.select(*out)
@@ -151,7 +153,8 @@ class SurveyRun:
         persons = staged.join(files.select("source_file"), "source_file", "left_semi")
         hh = household.rollup(persons)
         hh = household.with_adult_education(hh, self.thresholds)
-        hh = derive.dwelling_flags(hh)
+        # Labour and sector codes of a household are those of its head.
+        hh = derive.dwelling_flags(derive.sector_flags(derive.labor_status_flags(hh)))
         if self.finished_materials:
             hh = derive.finished_material_flags(hh)
         hh = household.full_outcomes(hh, self.t.price_factors)
@@ -184,16 +187,32 @@ class SurveyRun:
             "year", F.substring_index("survey", "_", -1).cast("int")).drop("survey")
         write_partitioned(avail, f"{self.out}/availability/{table}")
 
+    def _conform_types(self, columns: list[tuple[str, str]]) -> DataFrame | None:
+        """Bring both modules to the dictionary's types; returns the surveys with a value that does not fit, and its column.
+
+        Only columns stored in another type are converted.  If there are none, nothing is scanned.
+        """
+        types = K.INPUT_TYPES | dict(columns)
+        types |= {alias: types[primary] for primary, alias in K.ALIASES if primary in types}
+        found = []
+        for table in ("persons", "area_module"):
+            rows, converted = conform.fit_types(getattr(self.t, table), types)
+            if converted:
+                found.append(rows.where("_misfit IS NOT NULL").select(file_stem(F.col("source_file")).alias("stem"), "_misfit"))
+                self.t.overrides[table] = rows.drop("_misfit")
+        return reduce(DataFrame.union, found).groupBy("stem").agg(F.min("_misfit").alias("column_name")) if found else None
+
     # -- the run ------------------------------------------------------------
 
     def run(self, register: bool = True) -> DataFrame:
         """Publish every passing survey and return the registry rows this run adds."""
         previous = R.current(self.spark, self.out, self.t.survey_registry)
+        columns = dictionary_columns(self.t.variable_list)
+        misfits = self._conform_types(columns)
         staged = self._stage_persons(previous)
-        checks = SurveyChecks(self.t, persons_complete=staged, registry=previous)
+        checks = SurveyChecks(self.t, persons_complete=staged, registry=previous, misfits=misfits)
         self.log = self._write_log(checks)
         published = self.log.filter(F.col("check").isNull())
-        columns = dictionary_columns(self.t.variable_list)
 
         outputs = {
             "persons": conform_to_dictionary(self.person_table(staged, published), columns),
@@ -212,7 +231,7 @@ class SurveyRun:
         counted = published.drop("ind_obs").join(written, ["code", "year"], "left")
         self.added = R.observation_rows(counted, self._names())
         if register:
-            R.write_version(self.spark, self.out, R.append(previous, self.added))
+            R.register(self.spark, self.out, self.t.survey_registry, self.added)
         return self.added
 
 
@@ -268,6 +287,41 @@ def publish_location_cells(spark: SparkSession, root: str, out: str | None = Non
     return spark.read.parquet(f"{run.out}/location_cells").select("source_path", "code", "year", "loc_id", "h3_7")
 
 
+def read_survey(spark: SparkSession, out: str, code: str, year: int, table: str = "persons") -> DataFrame:
+    """One published survey without its empty columns; only its partition and these columns are scanned."""
+    this = (F.col("code") == code) & (F.col("year") == year)
+    used = {r[0] for r in spark.read.parquet(f"{out}/availability/{table}").where(this & (F.col("has_data") == 1)).select("column_name").collect()}
+    rows = spark.read.parquet(f"{out}/{table}").where(this)
+    return rows.select(*[c for c in rows.columns if c in used or c in PARTITION_COLUMNS])
+
+
+def export_files(persons: DataFrame, out: str) -> DataFrame:
+    """Write one JSON-lines file per survey under `out`, without the columns that are empty there, and list its columns.
+
+    `filled` counts the rows with a usable value: not NULL, and for text not empty.  A file's columns are those that its
+    lines name, so NULLs are left out by themselves; text that is empty in a whole survey is taken out first.
+    """
+    keys = list(PARTITION_COLUMNS)
+    usable = {c: F.col(c).isNotNull() & (F.col(c) != "" if kind == "string" else F.lit(True)) for c, kind in persons.dtypes}
+    names = [c for c in persons.columns if c not in keys]
+    counts = persons.groupBy(*keys).agg(F.count("*").alias("_rows"), *[F.count_if(usable[c]).alias(c) for c in names])
+    columns = counts.select(*keys, *names, *[F.col("_rows").alias(f"_{k}") for k in keys]).unpivot(
+        keys, names + [f"_{k}" for k in keys], "column_name", "filled").where("filled > 0")
+    columns = columns.withColumn("column_name", F.when(F.col("column_name").isin(*[f"_{k}" for k in keys]), F.substring("column_name", 2, 9)).otherwise(F.col("column_name")))
+    texts = [c for c, kind in persons.dtypes if kind == "string" and c not in keys]
+    held = counts.select(*keys, F.array_compact(F.array(*[F.when(F.col(c) > 0, F.lit(c)) for c in texts])).alias("_held"))
+    value = lambda c: F.when(F.array_contains("_held", c), F.col(c)).alias(c) if c in texts else F.col(c)
+    lines = persons.join(held, keys).select(*keys, F.to_json(F.struct(*[value(c) for c in persons.columns])).alias("value"))
+    lines.repartition(*keys).write.partitionBy(*keys).text(out)
+    return columns
+
+
+def export_survey_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One person file per published survey with only the columns that hold data, and the list of these columns."""
+    run = _run(spark, root, None)
+    return export_files(run.published("persons"), out or new_run_dir(spark, "survey-files"))
+
+
 def resume_survey_run(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Finish a stopped run in ``out``: registered surveys are skipped, partial outputs replaced."""
     run = SurveyRun(spark, Tables(spark, root), out)

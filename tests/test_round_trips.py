@@ -17,7 +17,8 @@ def test_registry_text_survives_being_written(spark):
     names = ["  Outer spaces ", "", None, 'He said "yes", twice', "two\nlines", "back\\slash"]
     rows = [(n, "AAA", 2000 + i, "S", "ind", None if i else 3, "GMD") for i, n in enumerate(names)]
     out = new_run_dir(spark, "registry-test")
-    registry.write_version(spark, out, spark.createDataFrame(rows, registry.REGISTRY_SCHEMA))
+    written = spark.createDataFrame(rows, registry.REGISTRY_SCHEMA)
+    registry.register(spark, out, written.limit(0), written)
     assert sorted(map(tuple, registry.latest_version(spark, out).collect()), key=lambda r: r[2]) == rows
 
 
