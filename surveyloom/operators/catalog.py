@@ -8,7 +8,7 @@ the sibling module files from the file stem.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import constants as K
@@ -27,6 +27,11 @@ def spat_rows(catalog: DataFrame, collection: str = K.COLLECTION, module: str =
     return catalog.filter((F.col("collection") == collection) & (F.col("module") == module))
 
 
+def stem_of(file_name: Column) -> Column:
+    """A module file's name without the 8 characters of its module and extension."""
+    return F.substring(file_name, F.lit(1), F.length(file_name) - 8)
+
+
 def latest_versions(spat: DataFrame, by=("year", "country")) -> DataFrame:
     """Keep each group's rows at the greatest master, then alternative, version.
 
@@ -43,7 +48,7 @@ def latest_versions(spat: DataFrame, by=("year", "country")) -> DataFrame:
         .filter(F.col("_vm_all") & (vm == F.col("_vm_max")))
     )
     by_alt = by_master.withColumn("_va_max", F.max(va).over(group)).filter(va == F.col("_va_max"))
-    return by_alt.withColumn("stem", F.expr("substring(file_name, 1, length(file_name) - 8)")).select(*LATEST_COLUMNS)
+    return by_alt.withColumn("stem", stem_of(F.col("file_name"))).select(*LATEST_COLUMNS)
 
 
 def ordered(latest: DataFrame) -> DataFrame:

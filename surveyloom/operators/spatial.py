@@ -113,13 +113,6 @@ def outlines(cells: DataFrame, cell_boundaries: DataFrame, exclude=("FJI",)) ->
 SEPARATOR = "\u001f"
 
 
-def component_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Label every node (column ``id``) with the least id of its component; ``edges`` has ``src`` and ``dst``."""
-    parts = connected_components(nodes.sparkSession, edges, "src", "dst")
-    return nodes.select("id").distinct().join(parts, F.col("id") == F.col("node"), "left").select(
-        "id", F.coalesce("component", "id").alias("label"))
-
-
 def _vertex_id(keys: Column, point: Column) -> Column:
     return F.concat_ws(SEPARATOR, keys, point["lon"].cast("string"), point["lat"].cast("string"))
 
@@ -128,29 +121,30 @@ def _location_id() -> Column:
     return F.concat_ws(SEPARATOR, F.col("code"), F.col("year").cast("string"), F.col("loc_id"))
 
 
-def pieces_and_rings(cells: DataFrame, cell_boundaries: DataFrame, exclude=("FJI",)):
-    """(locations, cell pieces, outline edges with ring labels) of every location."""
-    locations, lc = location_cells(cells, cell_boundaries, exclude)
-    edges = classify_edges(directed_edges(lc)).withColumn("_loc", _location_id())
+def pieces_and_rings(location_cells: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(edges, cell pieces, outline edges with piece and ring labels) of every location.
+
+    Links between cells and links between outline vertices never meet, so one search finds the components of both.
+    """
+    edges = classify_edges(directed_edges(location_cells)).withColumn("_loc", _location_id())
     cell_id = F.concat_ws(SEPARATOR, F.col("_loc"), F.col("h3_7"))
-    cell_nodes = edges.select(cell_id.alias("id")).distinct()
     touching = edges.filter(F.col("shared") == 2).groupBy("_loc", "ka", "kb").agg(
         F.min("h3_7").alias("_c1"), F.max("h3_7").alias("_c2"))
-    cell_links = touching.select(F.concat_ws(SEPARATOR, "_loc", "_c1").alias("src"),
-                                 F.concat_ws(SEPARATOR, "_loc", "_c2").alias("dst"))
-    pieces = component_labels(cell_nodes, cell_links)
+    links = touching.select(F.concat_ws(SEPARATOR, "_loc", "_c1").alias("src"), F.concat_ws(SEPARATOR, "_loc", "_c2").alias("dst"))
     outline = edges.filter(F.col("shared") == 1).withColumn("src", _vertex_id(F.col("_loc"), F.col("a"))).withColumn(
         "dst", _vertex_id(F.col("_loc"), F.col("b")))
-    vertex_nodes = outline.select(F.col("src").alias("id")).union(outline.select(F.col("dst").alias("id"))).distinct()
-    rings = component_labels(vertex_nodes, outline.select("src", "dst"))
-    outline = outline.join(rings.withColumnRenamed("id", "src").withColumnRenamed("label", "ring"), "src")
-    outline = outline.withColumn("_cell", cell_id).join(
-        pieces.withColumnRenamed("id", "_cell").withColumnRenamed("label", "piece"), "_cell")
-    return locations, lc, edges, pieces, outline
+    found = connected_components(edges.sparkSession, links.union(outline.select("src", "dst")), "src", "dst")
+    # Only a cell without neighbours has no link; every outline vertex has one.
+    pieces = edges.select(cell_id.alias("id")).distinct().join(found, F.col("id") == F.col("node"), "left").select(
+        "id", F.coalesce("component", "id").alias("label"))
+    outline = outline.join(found.select(F.col("node").alias("src"), F.col("component").alias("ring")), "src")
+    outline = outline.withColumn("_cell", cell_id).join(pieces.select(F.col("id").alias("_cell"), F.col("label").alias("piece")), "_cell")
+    return edges, pieces, outline
 
 
 def part_counts(cells: DataFrame, cell_boundaries: DataFrame, exclude=("FJI",)) -> DataFrame:
-    locations, lc, edges, pieces, outline = pieces_and_rings(cells, cell_boundaries, exclude)
+    locations, lc = location_cells(cells, cell_boundaries, exclude)
+    _, pieces, outline = pieces_and_rings(lc)
     loc_of = F.substring_index(F.col("id"), SEPARATOR, 3)
     n_parts = pieces.groupBy(loc_of.alias("_loc")).agg(F.count_distinct("label").alias("parts"))
     n_rings = outline.groupBy("_loc").agg(F.count_distinct("ring").alias("rings"))
@@ -175,59 +169,125 @@ def _num(x: float) -> str:
     return repr(float(x))
 
 
-def _chain_ring(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Order one ring's edges into a closed point sequence starting at its least vertex."""
-    nxt = {}
-    for a_lon, a_lat, b_lon, b_lat in zip(pdf["a_lon"], pdf["a_lat"], pdf["b_lon"], pdf["b_lat"]):
-        nxt.setdefault((a_lon, a_lat), []).append((b_lon, b_lat))
-    for k in nxt:
-        nxt[k].sort()
-    start = min(nxt)
-    points = [start]
-    current = start
-    used = 0
-    while used < len(pdf):
-        options = nxt.get(current)
-        if not options:
-            break
-        current = options.pop(0)
-        used += 1
-        points.append(current)
-        if current == start and not nxt.get(current):
-            break
-    area = 0.0
-    for (x1, y1), (x2, y2) in zip(points, points[1:]):
-        area += x1 * y2 - x2 * y1
-    text = "(" + ", ".join(f"{_num(x)} {_num(y)}" for x, y in points) + ")"
-    return pd.DataFrame({
-        "_loc": [pdf["_loc"].iloc[0]], "piece": [pdf["piece"].iloc[0]], "ring": [pdf["ring"].iloc[0]],
-        "signed_area": [area / 2], "start_lon": [start[0]], "start_lat": [start[1]],
-        "n_points": [len(points)], "text": [text],
-    })
+def _loops(edges: list[tuple]) -> list[list[tuple]]:
+    """Chain one piece's edges into closed rings; a ring that comes back to a vertex is split there."""
+    following = {}
+    for a, b in sorted(edges):
+        following.setdefault(a, []).append(b)
+    found = []
+    while following:
+        path, place = [min(following)], {min(following): 0}
+        while following.get(path[-1]):
+            at = path[-1]
+            following[at].sort()
+            end = following[at].pop(0)
+            if not following[at]:
+                del following[at]
+            if end in place:
+                found.append([*path[place[end]:], end])
+                for vertex in path[place[end] + 1:]:
+                    del place[vertex]
+                path = path[:place[end] + 1]
+            else:
+                place[end] = len(path)
+                path.append(end)
+        if len(path) > 1:
+            raise ValueError(f"the outline is open at {path[-1]}")
+    return found
+
+
+def _chain_rings(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Order connected outline edges into closed point sequences, each starting at its least vertex."""
+    rows = []
+    for piece, part in pdf.groupby("piece"):
+        for points in _loops(list(zip(zip(part["a_lon"], part["a_lat"]), zip(part["b_lon"], part["b_lat"])))):
+            first = points.index(min(points))
+            points = [*points[first:-1], *points[:first + 1]] if first else points
+            area = sum(x1 * y2 - x2 * y1 for (x1, y1), (x2, y2) in zip(points, points[1:]))
+            text = "(" + ", ".join(f"{_num(x)} {_num(y)}" for x, y in points) + ")"
+            rows.append((pdf["_loc"].iloc[0], piece, pdf["ring"].iloc[0], area / 2, *points[0], len(points), text))
+    return pd.DataFrame(rows, columns=_RING_SCHEMA.names)
+
+
+def dissolve(location_cells: DataFrame) -> DataFrame:
+    """Per `_loc`, the polygons of the union of its cells (array `polys`, in order) and the number of their holes."""
+    outline = pieces_and_rings(location_cells)[-1]
+    ring_edges = outline.select(
+        "_loc", "piece", "ring", F.col("a.lon").alias("a_lon"), F.col("a.lat").alias("a_lat"),
+        F.col("b.lon").alias("b_lon"), F.col("b.lat").alias("b_lat"))
+    rings = ring_edges.groupBy("_loc", "ring").applyInPandas(_chain_rings, _RING_SCHEMA)
+    hole = (F.col("signed_area") <= 0).cast("int")
+    per_piece = rings.groupBy("_loc", "piece").agg(F.sum(hole).alias("_holes"), F.sort_array(F.collect_list(
+        F.struct(hole.alias("_hole"), "start_lon", "start_lat", "text"))).alias("_rings"))
+    per_piece = per_piece.select("_loc", "_holes", F.struct(
+        F.col("_rings")[0]["start_lon"].alias("lon"), F.col("_rings")[0]["start_lat"].alias("lat"),
+        F.concat(F.lit("("), F.array_join(F.transform("_rings", lambda r: r["text"]), ", "), F.lit(")")).alias("text")).alias("_poly"))
+    return per_piece.groupBy("_loc").agg(F.sort_array(F.collect_list("_poly")).alias("polys"), F.sum("_holes").alias("n_holes"))
+
+
+def polygon_text(polys: Column) -> Column:
+    """`POLYGON` or `MULTIPOLYGON` text of an array of polygons."""
+    body = F.array_join(F.transform(polys, lambda p: p["text"]), ", ")
+    return F.when(F.size(polys) == 1, F.concat(F.lit("POLYGON "), body)).otherwise(F.concat(F.lit("MULTIPOLYGON ("), body, F.lit(")")))
 
 
 def polygons(cells: DataFrame, cell_boundaries: DataFrame, exclude=("FJI",)) -> DataFrame:
     """Per location, the union of its cells as ``POLYGON``/``MULTIPOLYGON`` WKT (NULL without cells)."""
-    locations, lc, edges, pieces, outline = pieces_and_rings(cells, cell_boundaries, exclude)
-    ring_edges = outline.select(
-        "_loc", "piece", "ring", F.col("a.lon").alias("a_lon"), F.col("a.lat").alias("a_lat"),
-        F.col("b.lon").alias("b_lon"), F.col("b.lat").alias("b_lat"))
-    rings = ring_edges.groupBy("_loc", "ring").applyInPandas(_chain_ring, _RING_SCHEMA)
-    ordered = rings.withColumn("_hole", (F.col("signed_area") <= 0).cast("int"))
-    per_piece = ordered.groupBy("_loc", "piece").agg(
-        F.sort_array(F.collect_list(F.struct("_hole", "start_lon", "start_lat", "text"))).alias("_rings"))
-    per_piece = per_piece.select(
-        "_loc", F.col("_rings")[0]["start_lon"].alias("_slon"), F.col("_rings")[0]["start_lat"].alias("_slat"),
-        F.concat(F.lit("("), F.array_join(F.transform("_rings", lambda r: r["text"]), ", "), F.lit(")")).alias("_poly"))
-    per_loc = per_piece.groupBy("_loc").agg(
-        F.sort_array(F.collect_list(F.struct("_slon", "_slat", "_poly"))).alias("_polys"))
-    n = F.size("_polys")
-    body = F.array_join(F.transform("_polys", lambda p: p["_poly"]), ", ")
-    wkt = F.when(n == 1, F.concat(F.lit("POLYGON "), body)).otherwise(
-        F.concat(F.lit("MULTIPOLYGON ("), body, F.lit(")")))
-    per_loc = per_loc.select("_loc", wkt.alias("geom"), n.cast("long").alias("n_parts"))
-    out = locations.withColumn("_loc", _location_id()).join(per_loc, "_loc", "left")
-    holes = rings.filter(F.col("signed_area") <= 0).groupBy("_loc").agg(F.count(F.lit(1)).alias("n_holes"))
-    out = out.join(holes, "_loc", "left")
-    return out.select(*LOCATION_KEYS, "geom", F.coalesce("n_parts", F.lit(0)).alias("n_parts"),
+    locations, lc = location_cells(cells, cell_boundaries, exclude)
+    out = locations.withColumn("_loc", _location_id()).join(dissolve(lc), "_loc", "left")
+    return out.select(*LOCATION_KEYS, polygon_text(F.col("polys")).alias("geom"), F.coalesce(F.size("polys"), F.lit(0)).cast("long").alias("n_parts"),
                       F.coalesce("n_holes", F.lit(0)).cast("long").alias("n_holes"))
+
+
+# ---------------------------------------------------------------------------
+# Cells on the 180th meridian
+# ---------------------------------------------------------------------------
+
+MERIDIAN = 180.0
+SIDES = {"east": MERIDIAN, "west": -MERIDIAN}
+
+
+def cut_at_meridian(vertices: Column, side: str) -> Column:
+    """The part of a cell on one side of the 180th meridian; fewer than three vertices if it has none there.
+
+    `east` is the side of positive longitudes; negative ones count as 360 more, so that cells near the meridian lie together.  Neighbours cut a shared edge at the same point, as it is worked out from the edge's eastern end.  A cell's
+    boundary may cross the meridian once each way.
+    """
+    place = lambda v: F.when(v["lon"] < 0, v["lon"] + 360.0).otherwise(v["lon"])
+    sign = 1 if side == "east" else -1
+    inner = lambda v: sign * (MERIDIAN - place(v))
+    edge = F.lit(SIDES[side])
+
+    def kept(v: Column, i: Column) -> Column:
+        after = F.element_at(vertices, (i + 1) % F.size(vertices) + 1)
+        ends = [F.struct(place(x).alias("x"), x["lat"].alias("y")) for x in (v, after)]
+        low, high = F.least(*ends), F.greatest(*ends)
+        crossing = F.struct(edge.alias("lon"), (low["y"] + (MERIDIAN - low["x"]) / (high["x"] - low["x"]) * (high["y"] - low["y"])).alias("lat"))
+        own = F.struct(F.when(inner(v) == 0, edge).otherwise(v["lon"]).alias("lon"), v["lat"].alias("lat"))
+        return F.array_compact(F.array(F.when(inner(v) >= 0, own), F.when(inner(v) * inner(after) < 0, crossing)))
+
+    part = F.flatten(F.transform(vertices, kept))
+    return F.when(F.exists(vertices, lambda v: inner(v) > 0), part).otherwise(F.slice(part, 1, 0))
+
+
+def meridian_polygons(cells: DataFrame, cell_boundaries: DataFrame, codes=("FJI",)) -> DataFrame:
+    """Polygons of the locations of `codes`, cut at the 180th meridian, with their planar area on either side.
+
+    Each side is dissolved by itself, so no edge or piece crosses the meridian.
+    """
+    locations, lc = location_cells(cells.filter(F.col("code").isin(*codes)), cell_boundaries, ())
+    sides = F.array(*[F.struct(F.lit(s).alias("side"), cut_at_meridian(F.col("vertices"), s).alias("part")) for s in SIDES])
+    parts = lc.select(*LOCATION_KEYS, "h3_7", F.inline(sides)).where(F.size("part") > 2).select(
+        "code", "year", F.to_json(F.struct("loc_id", "side")).alias("loc_id"), "h3_7", F.col("part").alias("vertices"))
+    whole = F.from_json(F.element_at(F.split("_loc", SEPARATOR), 3), "loc_id string, side string")
+    area = cell_areas(directed_edges(parts)).withColumn("_loc", _location_id()).groupBy("_loc").agg(F.sum("area").alias("area"))
+    found = dissolve(parts).join(area, "_loc").select(
+        F.element_at(F.split("_loc", SEPARATOR), 1).alias("code"), F.element_at(F.split("_loc", SEPARATOR), 2).cast("int").alias("year"),
+        whole.alias("_at"), "polys", "area")
+    on = lambda side: F.coalesce(F.sum(F.when(F.col("_at.side") == side, F.col("area"))), F.lit(0.0))
+    found = found.groupBy("code", "year", F.col("_at.loc_id").alias("loc_id")).agg(
+        F.sort_array(F.flatten(F.collect_list("polys"))).alias("polys"), on("east").alias("area_east"), on("west").alias("area_west"))
+    counted = lc.groupBy(*LOCATION_KEYS).agg(F.count("*").alias("n_cells"))
+    out = locations.join(counted, list(LOCATION_KEYS), "left").join(found, list(LOCATION_KEYS), "left")
+    return out.select(*LOCATION_KEYS, F.coalesce("n_cells", F.lit(0)).alias("n_cells"), F.coalesce(F.size("polys"), F.lit(0)).cast("long").alias("polygons"),
+                      "area_east", "area_west", polygon_text(F.col("polys")).alias("geom"))

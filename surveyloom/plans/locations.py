@@ -53,6 +53,12 @@ def location_polygons(spark: SparkSession, root: str) -> DataFrame:
     return spatial.polygons(t.h3_cells, t.cell_boundaries, K.EXCLUDED_POLYGON_CODES)
 
 
+def dateline_location_polygons(spark: SparkSession, root: str) -> DataFrame:
+    """Polygons of the locations that the other jobs leave out, cut at the 180th meridian."""
+    t = Tables(spark, root)
+    return spatial.meridian_polygons(t.h3_cells, t.cell_shapes, K.EXCLUDED_POLYGON_CODES)
+
+
 def interview_dates_by_location(t: Tables, exclude=K.EXCLUDED_POLYGON_CODES) -> DataFrame:
     """Per location and urban value, the distinct interview dates joined as text."""
     cells = t.h3_cells.filter(~F.col("code").isin(*exclude))

@@ -8,16 +8,22 @@ that folder without losing or repeating rows.  Every job also accepts
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ..functions import constants as K
+from ..functions.expr import file_stem
 from ..functions.joins import broadcast_if_small
 from ..operators import catalog as C
 from ..operators import conform, derive
+from ..operators import registry as R
 from ..plans import catalog as CP
-from ..plans.publish import SurveyRun
+from ..plans.publish import SurveyRun, write_partitioned
+from ..session import landed
 from ..sources.tables import Tables
 
 
@@ -97,24 +103,60 @@ def weather_staging(spark: SparkSession, source: str, schema, files: DataFrame,
                   sink=lambda w: w.format("parquet").partitionBy("code").option("path", out).start())
 
 
-def survey_intake(spark: SparkSession, root: str, source: str, schema, out: str, checkpoint: str,
+ARRIVING = ("survey_catalog", "persons", "area_module")
+
+
+def survey_intake(spark: SparkSession, tables: Tables, sources: dict[str, str], out: str, checkpoint: str,
                   once: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
-    """Run the survey preparation whenever catalog rows arrive, publishing each survey once.
+    """Publish each survey once its catalog rows and module files are there, in whatever order they arrive.
 
-    The catalog seen so far is kept in a Parquet table under ``out``; each
-    batch appends its rows there and runs the survey run over it.  Surveys
-    registered by an earlier batch are skipped by the run's own registry
-    check, and surveys still missing modules fail their checks and are tried
-    again when more rows arrive.
+    `sources` names the folder in which the files of each arriving table appear; all other tables, and the columns of
+    the arriving ones, come from `tables`.  Rows are kept under ``out`` as they arrive.  Each batch judges anew the countries
+    and years it has rows for, on everything that has arrived for them, and replaces what was published of them: a newer
+    version takes the place of an older one, and a survey that late rows spoil is withdrawn.  So the result depends on what
+    has arrived, not on when.  Surveys registered in ``tables`` are left alone.
     """
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    seen_path = f"{out.rstrip('/')}/_catalog_seen"
+    out = out.rstrip("/")
+    schemas = {table: tables.schema(table) for table in ARRIVING}
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{seen_path}/batch={batch_id}")
-        seen = spark.read.parquet(seen_path).drop("batch", "_batch")
-        SurveyRun(spark, Tables(spark, root, {"survey_catalog": seen}), out).run()
+    def stream(table: str) -> DataFrame:
+        reader = spark.readStream.schema(schemas[table])
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return reader.parquet(sources[table]).select(*[
+            F.struct("*").alias(t) if t == table else F.lit(None).cast(schemas[t]).alias(t) for t in ARRIVING])
 
-    return _start(reader.parquet(source), checkpoint, once, "append", batch=process)
+    def process(batch: DataFrame, batch_id: int) -> None:
+        seen, new = {}, {}
+        for table, schema in schemas.items():
+            rows = batch.where(F.col(table).isNotNull()).select(f"{table}.*")
+            # Written over when a stopped batch is run again.
+            rows.write.mode("overwrite").parquet(f"{out}/arrived/{table}/batch={batch_id}")
+            everything = spark.read.schema(StructType(schema.fields + [StructField("batch", LongType())])).parquet(f"{out}/arrived/{table}")
+            seen[table], new[table] = everything.drop("batch"), everything.where(F.col("batch") == batch_id).drop("batch")
+
+        group = F.struct("country", "year")
+        listed = C.spat_rows(seen["survey_catalog"]).withColumn("stem", C.stem_of(F.col("file_name")))
+        arrived = new["persons"].select("source_file").union(new["area_module"].select("source_file")).distinct().select(
+            file_stem(F.col("source_file")).alias("stem")).distinct()
+        changed = listed.join(arrived, "stem", "left_semi").select(group.alias("g")).union(
+            C.spat_rows(new["survey_catalog"]).select(group.alias("g"))).distinct()
+        listed = landed(spark, listed.join(changed, group == F.col("g"), "left_semi"), "changed-surveys")
+        if listed.isEmpty():
+            return
+        stems = broadcast_if_small(listed.select("stem").distinct())
+        modules = {t: seen[t].join(stems, file_stem(F.col("source_file")) == F.col("stem"), "left_semi") for t in ("persons", "area_module")}
+        run = SurveyRun(spark, Tables(spark, tables.root, tables.overrides | {"survey_catalog": listed.drop("stem")} | modules), out)
+        added = run.run(register=False)
+        judged = listed.select(F.col("country_code").alias("code"), F.col("survey_year").alias("year")).distinct()
+        write_partitioned(judged.join(added, ["code", "year"], "left"), f"{out}/outcomes")
+
+    streams = [stream(table) for table in ARRIVING]
+    return _start(reduce(DataFrame.union, streams), checkpoint, once, "append", batch=process)
+
+
+def taken_in(spark: SparkSession, out: str, table: str | None = None) -> DataFrame:
+    """What the intake has published so far: its registry rows, or the rows of a published table."""
+    rows = spark.read.schema(R.REGISTRY_SCHEMA).parquet(f"{out.rstrip('/')}/outcomes").where("level IS NOT NULL").select(*R.REGISTRY_COLUMNS)
+    return rows if table is None else spark.read.parquet(f"{out.rstrip('/')}/{table}").join(
+        rows.select("code", "year").distinct(), ["code", "year"], "left_semi")

@@ -128,3 +128,29 @@ def test_parts_match_brute_force(spark, root):
     cells = spark.read.parquet(f"{root}/h3_cells.parquet").collect()
     bounds = {r["h3_7"]: r["wkt"] for r in spark.read.parquet(f"{root}/cell_boundaries.parquet").collect()}
     assert got == _brute_parts(cells, bounds)
+
+
+def test_polygons_are_cut_at_the_meridian(spark):
+    """The lattice laid across the 180th meridian: its centre column is halved, and longitudes beyond 180 turn negative."""
+    shapes = {"ring": RING, "one": [(0, 0)], "east": [(-2, 0)], "west": [(2, 0), (3, 0)], "bare": []}
+    cells, bounds = frames(spark, shapes)
+    turn = lambda x: x + 180 if x + 180 <= 180 else x - 180
+    rows = [(r.h3_7, re.sub(r"(-?\d+) (-?\d+)", lambda m: f"{turn(int(m[1]))} {m[2]}", r.wkt)) for r in bounds.collect()]
+    cells = cells.union(spark.createDataFrame([("x", "AAA", 2020, "bare", "unknown")], cells.schema))
+    found = spatial.meridian_polygons(cells, spark.createDataFrame(rows, bounds.schema), ("AAA",)).collect()
+    got = {r.loc_id: (r.n_cells, r.polygons, r.area_east, r.area_west) for r in found}
+    assert got == {"ring": (6, 2, 18.0, 18.0), "one": (1, 2, 3.0, 3.0), "east": (1, 1, 6.0, 0.0), "west": (2, 1, 0.0, 12.0), "bare": (0, 0, None, None)}
+    for r in found:
+        area = 0
+        for ring in re.findall(r"\(([^()]+)\)", r.geom or ""):
+            points = [tuple(map(float, p.split())) for p in ring.split(", ")]
+            assert points[0] == points[-1] and len(set(points)) == len(points) - 1
+            assert all(-180 <= x <= 180 for x, _ in points) and max(abs(a[0] - b[0]) for a, b in zip(points, points[1:])) < 180
+            area += sum(a[0] * b[1] - b[0] * a[1] for a, b in zip(points, points[1:])) / 2
+        assert area == sum(x or 0 for x in (r.area_east, r.area_west))
+
+
+def test_rings_that_touch_at_a_corner_are_told_apart():
+    square = lambda x, y: [((x, y), (x + 1, y)), ((x + 1, y), (x + 1, y + 1)), ((x + 1, y + 1), (x, y + 1)), ((x, y + 1), (x, y))]
+    loops = spatial._loops(square(0, 0) + square(1, 1))
+    assert sorted(len(p) for p in loops) == [5, 5] and all(p[0] == p[-1] for p in loops)
