@@ -22,9 +22,14 @@ FREQUENT = CLASSES * PER_CLASS
 HIDDEN = 32
 # Words whose counts every task holds; rarer words meet their counts in a join.
 HELD_WORDS = 200_000
-# The network reads all training text in each round, in lessons of about this many words that are taught apart.
-LESSON, ROUNDS = 1_000_000, 3
-STREAMS, STEPS = 32, 32
+# Training text is dealt into lessons of about this many words.  Each round teaches its share of them, all from the same
+# weights, and averages what they give; with fewer lessons than LEAST_ROUNDS, lessons are taught again.
+LESSON, LEAST_ROUNDS, MOST_ROUNDS = 1_000_000, 3, 8
+# Most tasks that lessons are dealt to.
+LESSON_TASKS = 10_000
+# A lesson is read in parallel streams, but in no more than leave it this many steps of learning.
+LEAST_TURNS = 200
+STREAMS, STEPS = 128, 32
 RATE = 0.01
 END = -1
 COUNT_WORDS = 4_000_000
@@ -99,46 +104,58 @@ def train(p: Parameters, tokens: np.ndarray, passes: int = 1) -> Parameters:
     """Truncated backpropagation over parallel streams of text.
 
     The state is carried from one window of STEPS tokens to the next and cleared after the end of a document;
-    gradients stop at the window's start.
+    gradients stop at the window's start.  The last stream is filled up with document ends, so that no token is left out.
+    Only what depends on the step before is worked out step by step; the rest is done for a whole window at once.
     """
     p = {k: v.copy() for k, v in p.items()}
     mean, square = ({k: np.zeros_like(v) for k, v in p.items()} for _ in range(2))
-    width = len(tokens) // STREAMS
     end = FREQUENT - 1
+    streams = max(1, min(STREAMS, len(tokens) // (STEPS * LEAST_TURNS)))
+    width = -(-len(tokens) // streams) if len(tokens) else 0
+    stream = np.full(streams * width, end, tokens.dtype)
+    stream[:len(tokens)] = tokens
+    # The first token of every stream is predicted too, as if a document had just ended.
+    stream = np.concatenate([np.full((1, streams), end, tokens.dtype), stream.reshape(streams, width).T])
     turn = 0
-    for _ in range(passes if width > 1 else 0):
-        stream = tokens[:width * STREAMS].reshape(STREAMS, width).T
-        h = np.zeros((STREAMS, HIDDEN), np.float32)
-        for at in range(0, width - 1, STEPS):
-            x, y = stream[at:min(at + STEPS, width - 1)], stream[at + 1:at + STEPS + 1]
-            saved = []
-            for token in x:
-                h = h * (token != end)[:, None]
-                new, *rest = step(p, token, h)
-                saved.append((token, h, *rest))
-                h = new
-            # Taken before they are cleared at a document's end.
-            states = np.concatenate([c + z * (old - c) for _, old, z, _, c, _ in saved])
+    for _ in range(passes):
+        h = np.zeros((streams, HIDDEN), np.float32)
+        for at in range(0, width, STEPS):
+            x, y = stream[at:min(at + STEPS, width)], stream[at + 1:at + STEPS + 1]
+            shape = (len(x), streams)
+            flat = x.ravel()
+            seen = (x != end).astype(np.float32)[:, :, None]
+            inputs = (p["input"][flat] + p["bias"]).reshape(*shape, 3 * HIDDEN)
+            old, gates, c, u, states = (np.empty((*shape, k * HIDDEN), np.float32) for k in (1, 2, 1, 1, 1))
+            for i in range(len(x)):
+                np.multiply(h, seen[i], out=old[i])
+                v = old[i] @ p["state"]
+                gates[i] = sigmoid(inputs[i, :, :2 * HIDDEN] + v[:, :2 * HIDDEN])
+                u[i] = v[:, 2 * HIDDEN:]
+                np.tanh(inputs[i, :, 2 * HIDDEN:] + gates[i, :, HIDDEN:] * u[i], out=c[i])
+                h = np.add(c[i], gates[i, :, :HIDDEN] * (old[i] - c[i]), out=states[i])
+            z, r = gates[:, :, :HIDDEN], gates[:, :, HIDDEN:]
             grad = {k: np.zeros_like(v) for k, v in p.items()}
-            _, back = outputs(p, states, y.ravel(), grad)
-            back = back.reshape(len(x), STREAMS, HIDDEN)
-            later, inputs = np.zeros_like(h), []
+            _, back = outputs(p, states.reshape(-1, HIDDEN), y.ravel(), grad)
+            back = back.reshape(*shape, HIDDEN)
+            # Derivatives of the update gate, the candidate and the reset gate by the state they lead to.
+            by_z, by_c = (old - c) * z * (1 - z), (1 - z) * (1 - c * c)
+            by_r = by_c * u * r * (1 - r)
+            du, dc = np.empty((*shape, 3 * HIDDEN), np.float32), np.empty((*shape, HIDDEN), np.float32)
+            later, turned = np.zeros_like(h), p["state"].T.copy()
             for i in range(len(x) - 1, -1, -1):
-                token, old, z, r, c, u = saved[i]
                 d = later + back[i]
-                dc = d * (1 - z) * (1 - c * c)
-                dz = d * (old - c) * z * (1 - z)
-                dr = dc * u * r * (1 - r)
-                dx = np.concatenate([dz, dr, dc], axis=1)
-                du = np.concatenate([dz, dr, dc * r], axis=1)
-                inputs.append(dx)
-                grad["state"] += old.T @ du
-                later = (d * z + du @ p["state"].T) * (token != end)[:, None]
-            flat, inputs = x[::-1].ravel(), np.concatenate(inputs)
+                np.multiply(d, by_z[i], out=du[i, :, :HIDDEN])
+                np.multiply(d, by_r[i], out=du[i, :, HIDDEN:2 * HIDDEN])
+                np.multiply(d, by_c[i], out=dc[i])
+                np.multiply(dc[i], r[i], out=du[i, :, 2 * HIDDEN:])
+                later = (d * z[i] + du[i] @ turned) * seen[i]
+            grad["state"] = old.reshape(-1, HIDDEN).T @ du.reshape(-1, 3 * HIDDEN)
+            du[:, :, 2 * HIDDEN:] = dc
+            by_input = du.reshape(-1, 3 * HIDDEN)
             order = np.argsort(flat, kind="stable")
             first = np.flatnonzero(np.diff(flat[order], prepend=-1))
-            grad["input"][flat[order][first]] = np.add.reduceat(inputs[order], first)
-            grad["bias"] += inputs.sum(axis=0)
+            grad["input"][flat[order][first]] = np.add.reduceat(by_input[order], first)
+            grad["bias"] = by_input.sum(axis=0)
             turn += 1
             for k, g in grad.items():
                 g = np.clip(g / x.size, -1, 1)
@@ -245,19 +262,33 @@ def lessons(spark: SparkSession, docs: DataFrame, lexicon: Lexicon, n: int) -> D
                     ["lesson", "key", "tokens"])
 
     def bind(table: pa.Table) -> pa.Table:
-        return pa.table({"tokens": pa.array([b"".join(table.sort_by("key").column("tokens").to_pylist())], pa.binary())})
+        return pa.table({"lesson": table.column("lesson")[:1], "tokens": pa.array([b"".join(table.sort_by("key").column("tokens").to_pylist())], pa.binary())})
 
     coded = docs.select("text", F.pmod("key", F.lit(parts)).alias("lesson"), "key").mapInArrow(
         encode, "lesson long, key long, tokens binary")
-    return landed(spark, coded.repartition(parts, "lesson").groupBy("lesson").applyInArrow(bind, "tokens binary"), "language-model-lessons")
+    dealt = coded.repartition(min(parts, LESSON_TASKS), "lesson").groupBy("lesson")
+    return landed(spark, dealt.applyInArrow(bind, "lesson long, tokens binary"), "language-model-lessons")
+
+
+def averaged(parts: DataFrame, groups: int) -> DataFrame:
+    """Sums of weights and of the words behind them, by name; `groups` rows of each name are left to add up."""
+
+    def add(table: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(v.as_buffer()) for v in table.column("value"))
+        return pa.table({"name": table.column("name")[:1], "value": pa.array([total.tobytes()], pa.binary()), "size": [sum(table.column("size").to_pylist())]})
+
+    group = F.pmod(F.xxhash64("value"), F.lit(groups))
+    return parts.groupBy("name", group.alias("group")).applyInArrow(add, "name string, value binary, size long")
 
 
 def fit(spark: SparkSession, docs: DataFrame, lexicon: Lexicon, other: float, n: int) -> Parameters:
-    """Train on every document: each round teaches all lessons from the same weights and averages what they give."""
+    """Train on every document, in rounds that each start from the average of the one before."""
     p = new_parameters(lexicon.frequent_counts, other)
     taught = lessons(spark, docs, lexicon, n)
-    for _ in range(ROUNDS):
+    shares = max(1, min(MOST_ROUNDS, -(-n // LESSON)))
+    for turn in range(max(LEAST_ROUNDS, shares) if n else 0):
         start = p
+        share = taught.where(F.col("lesson") % shares == turn % shares).select("tokens")
 
         def teach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total, size = {k: np.zeros(v.shape) for k, v in start.items()}, 0
@@ -272,8 +303,9 @@ def fit(spark: SparkSession, docs: DataFrame, lexicon: Lexicon, other: float, n:
                     [pa.array(list(total)), pa.array([v.tobytes() for v in total.values()], pa.binary()), pa.array([size] * len(total))],
                     ["name", "value", "size"])
 
-        # Written first, as the driver reads one partition after another.
-        parts = landed(spark, taught.mapInArrow(teach, "name string, value binary, size long"), "language-model-weights")
+        # The square root of the number of lessons goes through each task that adds them up, and as many through the driver.
+        parts = averaged(share.mapInArrow(teach, "name string, value binary, size long"), 1 + int((n / LESSON)**0.5))
+        parts = landed(spark, parts, "language-model-weights")
         total, size = {k: np.zeros(v.shape) for k, v in p.items()}, dict.fromkeys(p, 0)
         for name, value, weight in parts.toLocalIterator():
             total[name] += np.frombuffer(value).reshape(total[name].shape)
