@@ -18,8 +18,11 @@ from surveyloom.llm.repeats import batches_of
 from surveyloom.llm.tokens import Words, windows
 from surveyloom.sources.tables import read_table
 
-PASSAGE, STEP = 24, 8
-RANK = 256
+# Width of the passages that documents are searched in and the step between them, for items of up to so many words.
+SIZES = ((16, 12, 4), (1 << 30, 24, 8))
+PASSAGE, STEP = SIZES[-1][1:]
+# Least and most dimensions of the latent space; in between, one for every so many benchmark passages.
+RANK, MOST_RANK, PASSAGES_PER_RANK = 256, 512, 4
 MIN_COSINE = 0.5
 # Least share of a passage's squared TF-IDF weight that must lie in the benchmark's vocabulary.
 MIN_KNOWN = 0.2
@@ -28,7 +31,7 @@ ANSWER_WORDS = 5
 # Verbatim copies are looked up by so many first words of an item, or by all of a shorter one.
 FIRST_WORDS = 8
 # Benchmark items searched for in one pass over the documents; more items take more passes.
-BLOCK_ITEMS = 5000
+BLOCK_ITEMS = 1000
 
 
 def common_words(item: np.ndarray, text: np.ndarray) -> int:
@@ -145,12 +148,17 @@ def _search(spark: SparkSession, docs: DataFrame, ids: list[int], texts: list[st
         at, times = np.unique(np.searchsorted(vocabulary, items[i][a:b]), return_counts=True)
         rows.append((at.tolist(), (times * weight[at]).tolist()))
     passages = spark.createDataFrame(rows, "words array<int>, weights array<double>")
-    basis = latent_basis(passages, len(vocabulary))
+    basis = latent_basis(passages, len(vocabulary), min(MOST_RANK, max(RANK, len(cuts) // PASSAGES_PER_RANK)))
     wanted = np.array([np.array(w) @ basis[at] for at, w in rows])
     wanted = (wanted / np.maximum(np.linalg.norm(wanted, axis=1, keepdims=True), 1e-9)).astype(np.float32)
     latent = (basis * weight[:, None]).astype(np.float32)
     square = np.append(weight**2, rare**2)
     item_of = np.array([i for i, _, _ in cuts])
+    length = np.array([len(items[i]) for i in item_of])
+    # Items of each size, so that a short one is held against passages that it can fill.
+    sizes = [(width, step, np.flatnonzero((length > least) & (length <= most)))
+             for (most, width, step), least in zip(SIZES, (0, *[most for most, *_ in SIZES]))]
+    sizes = [(width, step, here) for width, step, here in sizes if len(here)]
     verbatim = Verbatim(items)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,29 +170,29 @@ def _search(spark: SparkSession, docs: DataFrame, ids: list[int], texts: list[st
                 mass = square[np.where(known, at, len(vocabulary))]
                 everything, inside = (np.append(0, np.cumsum(m)) for m in (mass, mass * known))
                 n = np.diff(text.first)
-                pieces = np.maximum(0, -(-(n - PASSAGE) // STEP)) + (n > 0)
-                doc = np.repeat(np.arange(len(n)), pieces)
-                begin = text.first[doc] + STEP * (np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces))
-                end = np.minimum(begin + PASSAGE, text.first[doc + 1])
-                norm = everything[end] - everything[begin]
-                near = np.flatnonzero(inside[end] - inside[begin] >= MIN_KNOWN * norm)
                 found = {}
-                for some in np.array_split(near, len(near) // 4096 + 1):
-                    vectors = np.array([latent[at[a:b][known[a:b]]].sum(axis=0) for a, b in zip(begin[some], end[some])],
-                                       np.float32).reshape(len(some), latent.shape[1])
-                    cosine = vectors @ wanted.T / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-                    for p, q in zip(*np.nonzero(cosine >= MIN_COSINE)):
-                        k, i = some[p], item_of[q]
-                        pair = (doc[k], i)
-                        if pair in found and found[pair][1] == 1:
-                            continue
-                        item = items[i]
-                        reach = len(item)
-                        region = text.hash[max(text.first[doc[k]], begin[k] - reach):min(text.first[doc[k] + 1], end[k] + reach)]
-                        share = common_words(item, region) / len(item)
-                        answer = item[-ANSWER_WORDS:]
-                        if share >= COPIED or share >= PARAPHRASED and common_words(answer, region) >= PARAPHRASED * len(answer):
-                            found[pair] = max(found.get(pair, (0, 0)), (float(cosine[p, q]), share), key=lambda x: x[1])
+                for width, step, chosen in sizes:
+                    pieces = np.maximum(0, -(-(n - width) // step)) + (n > 0)
+                    doc = np.repeat(np.arange(len(n)), pieces)
+                    begin = text.first[doc] + step * (np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces))
+                    end = np.minimum(begin + width, text.first[doc + 1])
+                    near = np.flatnonzero(inside[end] - inside[begin] >= MIN_KNOWN * (everything[end] - everything[begin]))
+                    for some in np.array_split(near, len(near) // 4096 + 1):
+                        vectors = np.array([latent[at[a:b][known[a:b]]].sum(axis=0) for a, b in zip(begin[some], end[some])],
+                                           np.float32).reshape(len(some), latent.shape[1])
+                        cosine = vectors @ wanted[chosen].T / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+                        for p, q in zip(*np.nonzero(cosine >= MIN_COSINE)):
+                            k, i = some[p], item_of[chosen[q]]
+                            pair = (doc[k], i)
+                            if pair in found and found[pair][1] == 1:
+                                continue
+                            item = items[i]
+                            reach = len(item)
+                            region = text.hash[max(text.first[doc[k]], begin[k] - reach):min(text.first[doc[k] + 1], end[k] + reach)]
+                            share = common_words(item, region) / len(item)
+                            answer = item[-ANSWER_WORDS:]
+                            if share >= COPIED or share >= PARAPHRASED and common_words(answer, region) >= PARAPHRASED * len(answer):
+                                found[pair] = max(found.get(pair, (0, 0)), (float(cosine[p, q]), share), key=lambda x: x[1])
                 for pair in verbatim.find(text):
                     if found.get(pair, (0, 0))[1] < 1:
                         found[pair] = (1.0, 1.0)

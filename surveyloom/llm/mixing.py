@@ -64,7 +64,7 @@ def repetitions(sizes: DataFrame, targets: DataFrame, seed: int = 17) -> DataFra
         .join(t, F.col("source").eqNullSafe(F.col("t")))
         .withColumn("taken", (whole * size + share).cast("long"))
         .withColumn("repetitions", F.when(size > 0, F.col("taken") / size).otherwise(0.0))
-        .select("doc_id", "source", "size", "source_size", "target", "taken", "repetitions")
+        .select("doc_id", "size", "source_size", "target", "taken", "repetitions", "source")
     )
 
 
