@@ -2,6 +2,7 @@
 
 Each stage takes the documents that the one before has kept, and is written and read again before the next.
 Documents are told apart by `doc_id`: rows without one are left out, and rows that share one are kept or dropped together.
+Other columns pass through unchanged, whatever their names, but for `n_chars`, which follows the text.
 """
 
 from __future__ import annotations
@@ -26,9 +27,11 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the lines that many share; those with no word left go."""
-    left = drop_shared_lines(spark, docs).where(F.col("n_dropped").eqNullSafe(0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    text = left.select(*docs.columns)
-    return text.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else text
+    own = F.struct(*[c for c in docs.columns if c != "text"])
+    left = drop_shared_lines(spark, docs.select("doc_id", "text", own.alias("own")))
+    left = left.where(F.col("n_dropped").eqNullSafe(0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return left.select(*[new.get(c, F.col("own")[c]).alias(c) for c in docs.columns])
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -44,9 +47,12 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that the mix takes, with how often it repeats each."""
+    """The documents that the mix takes, with how often it repeats each and how many words that makes.
+
+    The two new columns take the place of any named `repetitions` or `taken`.
+    """
     taken = mix(spark, docs).where("taken > 0").select("doc_id", "repetitions", "taken")
-    return docs.join(taken.distinct(), "doc_id")
+    return docs.drop("repetitions", "taken").join(taken.distinct(), "doc_id")
 
 
 STAGES = [
