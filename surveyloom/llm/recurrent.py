@@ -36,10 +36,6 @@ COUNT_WORDS = 4_000_000
 Parameters = dict[str, np.ndarray]
 
 
-def sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
-
-
 def new_parameters(counts: np.ndarray, other: float) -> Parameters:
     """Random weights; output biases start at the words' shares, so that training starts at the unigram level.
 
@@ -56,48 +52,74 @@ def new_parameters(counts: np.ndarray, other: float) -> Parameters:
     }.items()}
 
 
-def step(p: Parameters, token: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, ...]:
-    """One step of the gated cell for a batch: new state, update gate, reset gate, candidate, recurrent part."""
-    x, u = p["input"][token] + p["bias"], h @ p["state"]
-    gates = sigmoid(x[:, :2 * HIDDEN] + u[:, :2 * HIDDEN])
-    z, r = gates[:, :HIDDEN], gates[:, HIDDEN:]
-    c = np.tanh(x[:, 2 * HIDDEN:] + r * u[:, 2 * HIDDEN:])
-    return c + z * (h - c), z, r, c, u[:, 2 * HIDDEN:]
+def cell_arrays(*shape: int) -> tuple[np.ndarray, ...]:
+    """Room for what `step` works out: both gates, the recurrent part, the candidate and the new state."""
+    *before, n = shape
+    return tuple(np.empty((*before, k * HIDDEN, n), np.float32) for k in (2, 3, 1, 1))
 
 
-def log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def step(p: Parameters, x: np.ndarray, h: np.ndarray, room: tuple[np.ndarray, ...]) -> np.ndarray:
+    """New state of the gated cell after one step; `room` is filled, its last array with that state.
+
+    As in all arrays of states and outputs here, a column belongs to one text, so that NumPy works along long rows.
+    """
+    gates, v, c, new = room
+    np.matmul(p["state"].T, h, out=v)
+    np.add(x[:2 * HIDDEN], v[:2 * HIDDEN], out=gates)
+    np.negative(gates, out=gates)
+    np.exp(gates, out=gates)
+    gates += 1
+    np.reciprocal(gates, out=gates)
+    np.multiply(gates[HIDDEN:], v[2 * HIDDEN:], out=c)
+    c += x[2 * HIDDEN:]
+    np.tanh(c, out=c)
+    np.subtract(h, c, out=new)
+    new *= gates[:HIDDEN]
+    new += c
+    return new
+
+
+def chosen(x: np.ndarray, row: np.ndarray, slope: bool) -> tuple[np.ndarray, np.ndarray | None]:
+    """Log-softmax of each column at its chosen row, and the slopes of its negative. Overwrites `x`."""
+    at = np.arange(x.shape[1])
+    x -= x.max(axis=0)
+    score = x[row, at]
+    np.exp(x, out=x)
+    total = x.sum(axis=0)
+    score -= np.log(total)
+    if not slope:
+        return score, None
+    x /= total
+    x[row, at] -= 1
+    return score, x
 
 
 def outputs(p: Parameters, h: np.ndarray, token: np.ndarray, grad: Parameters | None = None) -> tuple[np.ndarray, np.ndarray | None]:
     """Natural log-probability of each token after its state, and the gradient of their negative sum by state."""
-    group = token // PER_CLASS
-    log = log_softmax(h @ p["class"] + p["class_bias"])
-    rows = np.arange(len(token))
-    score, back = log[rows, group], None
-    if grad is not None:
-        off = np.exp(log)
-        off[rows, group] -= 1
-        grad["class"] += h.T @ off
-        grad["class_bias"] += off.sum(axis=0)
-        back = off @ p["class"].T
-    order = np.argsort(group, kind="stable")
-    edges = np.searchsorted(group[order], np.arange(CLASSES + 1))
-    for k in range(CLASSES):
-        at = order[edges[k]:edges[k + 1]]
-        if not len(at):
-            continue
-        log, place = log_softmax(h[at] @ p["word"][k] + p["word_bias"][k]), token[at] % PER_CLASS
-        rows = np.arange(len(at))
-        score[at] += log[rows, place]
-        if grad is not None:
-            off = np.exp(log)
-            off[rows, place] -= 1
-            grad["word"][k] += h[at].T @ off
-            grad["word_bias"][k] += off.sum(axis=0)
-            back[at] += off @ p["word"][k].T
-    return score, back
+    order = np.argsort(token.astype(np.int16), kind="stable")
+    place = np.empty_like(order)
+    place[order] = np.arange(len(order))
+    token, h = token[order], np.take(h, order, axis=1)
+    group, row = np.divmod(token, PER_CLASS)
+    score, off = chosen(p["class"].T @ h + p["class_bias"][:, None], group, grad is not None)
+    edges = np.searchsorted(group, np.arange(CLASSES + 1))
+    spans = [(k, slice(edges[k], edges[k + 1])) for k in range(CLASSES) if edges[k] < edges[k + 1]]
+    within = np.empty((PER_CLASS, edges[-1]), np.float32)
+    for k, at in spans:
+        np.add(p["word"][k].T @ h[:, at], p["word_bias"][k][:, None], out=within[:, at])
+    inner, within_off = chosen(within, row[:edges[-1]], grad is not None)
+    score[:edges[-1]] += inner
+    if grad is None:
+        return score[place], None
+    grad["class"] += h @ off.T
+    grad["class_bias"] += off.sum(axis=1)
+    slope = p["class"] @ off
+    for k, at in spans:
+        part = within_off[:, at]
+        grad["word"][k] += h[:, at] @ part.T
+        grad["word_bias"][k] += part.sum(axis=1)
+        slope[:, at] += p["word"][k] @ part
+    return score[place], np.take(slope, place, axis=1)
 
 
 def train(p: Parameters, tokens: np.ndarray, passes: int = 1) -> Parameters:
@@ -118,50 +140,58 @@ def train(p: Parameters, tokens: np.ndarray, passes: int = 1) -> Parameters:
     stream = np.concatenate([np.full((1, streams), end, tokens.dtype), stream.reshape(streams, width).T])
     turn = 0
     for _ in range(passes):
-        h = np.zeros((streams, HIDDEN), np.float32)
+        h = np.zeros((HIDDEN, streams), np.float32)
         for at in range(0, width, STEPS):
             x, y = stream[at:min(at + STEPS, width)], stream[at + 1:at + STEPS + 1]
-            shape = (len(x), streams)
-            flat = x.ravel()
-            seen = (x != end).astype(np.float32)[:, :, None]
-            inputs = (p["input"][flat] + p["bias"]).reshape(*shape, 3 * HIDDEN)
-            old, gates, c, u, states = (np.empty((*shape, k * HIDDEN), np.float32) for k in (1, 2, 1, 1, 1))
-            for i in range(len(x)):
+            flat, n = x.ravel(), len(x)
+            seen = (x != end).astype(np.float32)
+            inputs = (p["input"] + p["bias"]).T.copy()
+            old, room = np.empty((n, HIDDEN, streams), np.float32), cell_arrays(n, streams)
+            for i in range(n):
                 np.multiply(h, seen[i], out=old[i])
-                v = old[i] @ p["state"]
-                gates[i] = sigmoid(inputs[i, :, :2 * HIDDEN] + v[:, :2 * HIDDEN])
-                u[i] = v[:, 2 * HIDDEN:]
-                np.tanh(inputs[i, :, 2 * HIDDEN:] + gates[i, :, HIDDEN:] * u[i], out=c[i])
-                h = np.add(c[i], gates[i, :, :HIDDEN] * (old[i] - c[i]), out=states[i])
-            z, r = gates[:, :, :HIDDEN], gates[:, :, HIDDEN:]
+                h = step(p, np.take(inputs, x[i], axis=1), old[i], tuple(a[i] for a in room))
+            gates, v, c, states = room
+            z, r, u = gates[:, :HIDDEN], gates[:, HIDDEN:], v[:, 2 * HIDDEN:]
             grad = {k: np.zeros_like(v) for k, v in p.items()}
-            _, back = outputs(p, states.reshape(-1, HIDDEN), y.ravel(), grad)
-            back = back.reshape(*shape, HIDDEN)
-            # Derivatives of the update gate, the candidate and the reset gate by the state they lead to.
-            by_z, by_c = (old - c) * z * (1 - z), (1 - z) * (1 - c * c)
-            by_r = by_c * u * r * (1 - r)
-            du, dc = np.empty((*shape, 3 * HIDDEN), np.float32), np.empty((*shape, HIDDEN), np.float32)
-            later, turned = np.zeros_like(h), p["state"].T.copy()
-            for i in range(len(x) - 1, -1, -1):
-                d = later + back[i]
-                np.multiply(d, by_z[i], out=du[i, :, :HIDDEN])
-                np.multiply(d, by_r[i], out=du[i, :, HIDDEN:2 * HIDDEN])
-                np.multiply(d, by_c[i], out=dc[i])
-                np.multiply(dc[i], r[i], out=du[i, :, 2 * HIDDEN:])
-                later = (d * z[i] + du[i] @ turned) * seen[i]
-            grad["state"] = old.reshape(-1, HIDDEN).T @ du.reshape(-1, 3 * HIDDEN)
-            du[:, :, 2 * HIDDEN:] = dc
-            by_input = du.reshape(-1, 3 * HIDDEN)
-            order = np.argsort(flat, kind="stable")
+            _, back = outputs(p, states.transpose(1, 0, 2).reshape(HIDDEN, -1), y.ravel(), grad)
+            d = np.ascontiguousarray(back.reshape(HIDDEN, n, streams).transpose(1, 0, 2))
+            # Derivatives of both gates and the candidate by the state they lead to.
+            by_c = (1 - z) * (1 - c * c)
+            by_h = np.empty((n, 3, HIDDEN, streams), np.float32)
+            np.multiply(old - c, z * (1 - z), out=by_h[:, 0])
+            np.multiply(by_c, r, out=by_h[:, 2])
+            np.multiply(by_h[:, 2], u * (1 - r), out=by_h[:, 1])
+            du = np.empty((n, 3 * HIDDEN, streams), np.float32)
+            later = np.zeros_like(h)
+            for i in range(n - 1, -1, -1):
+                d[i] += later
+                np.multiply(d[i], by_h[i], out=du[i].reshape(3, HIDDEN, streams))
+                later = p["state"] @ du[i]
+                later += d[i] * z[i]
+                later *= seen[i]
+            grad["state"] = (old @ du.transpose(0, 2, 1)).sum(axis=0)
+            np.multiply(d, by_c, out=du[:, 2 * HIDDEN:])
+            order = np.argsort(flat.astype(np.int16), kind="stable")
             first = np.flatnonzero(np.diff(flat[order], prepend=-1))
-            grad["input"][flat[order][first]] = np.add.reduceat(by_input[order], first)
+            by_input = np.add.reduceat(du.transpose(0, 2, 1).reshape(-1, 3 * HIDDEN).take(order, axis=0), first)
+            grad["input"][flat[order][first]] = by_input
             grad["bias"] = by_input.sum(axis=0)
             turn += 1
+            spread = (1 - 0.99**turn)**0.5
             for k, g in grad.items():
-                g = np.clip(g / x.size, -1, 1)
-                mean[k] += 0.1 * (g - mean[k])
-                square[k] += 0.01 * (g * g - square[k])
-                p[k] -= RATE * (mean[k] / (1 - 0.9**turn)) / (np.sqrt(square[k] / (1 - 0.99**turn)) + 1e-6)
+                g /= x.size
+                np.clip(g, -1, 1, out=g)
+                mean[k] *= 0.9
+                mean[k] += 0.1 * g
+                g *= g
+                g *= 0.01
+                square[k] *= 0.99
+                square[k] += g
+                np.sqrt(square[k], out=g)
+                g += 1e-6 * spread
+                np.divide(mean[k], g, out=g)
+                g *= RATE * spread / (1 - 0.9**turn)
+                p[k] -= g
     return p
 
 
@@ -174,20 +204,21 @@ def log_likelihoods(p: Parameters, tokens: np.ndarray, first: np.ndarray) -> np.
     order = np.argsort(-length, kind="stable")
     length, start = length[order], first[:-1][order]
     total = np.zeros(len(order))
-    h = np.zeros((len(order), HIDDEN), np.float32)
+    h = np.zeros((HIDDEN, len(order)), np.float32)
     before = np.full(len(order), FREQUENT - 1)
+    inputs = np.ascontiguousarray((p["input"] + p["bias"]).T)
+    # How many documents are longer than t tokens.
+    lasting = len(length) - np.searchsorted(length[::-1], np.arange(int(length[0]) if len(length) else 0), side="right")
     states, wanted, whose, held = [], [], [], 0
-    n = len(order)
-    for t in range(int(length[0]) if len(length) else 0):
-        n = int(np.searchsorted(-length[:n], -t, side="left"))
-        h = step(p, before[:n], h[:n])[0]
+    for t, n in enumerate(lasting.tolist()):
+        h = step(p, np.take(inputs, before[:n], axis=1), h[:, :n], cell_arrays(n))
         before = tokens[start[:n] + t]
         states.append(h)
         wanted.append(before)
         whose.append(n)
         held += n
         if held >= 32_768 or t == length[0] - 1:
-            score, _ = outputs(p, np.concatenate(states), np.concatenate(wanted))
+            score, _ = outputs(p, np.concatenate(states, axis=1), np.concatenate(wanted))
             total[:whose[0]] += np.bincount(np.concatenate([np.arange(k) for k in whose]), score, minlength=whose[0])
             states, wanted, whose, held = [], [], [], 0
     result = np.zeros(len(order))
