@@ -113,6 +113,23 @@ def test_exported_files_hold_only_columns_with_data(spark, tmp_path):
         assert sorted(map(str, lines)) == sorted(map(str, want))
 
 
+def test_person_rows_are_gathered_before_columns_are_derived(spark, run):
+    """Derived columns would double what a large run sends between machines."""
+    staged = spark.read.parquet(f"{run.out}/_staging/run={run.run_id}/persons")
+    households = spark.read.parquet(f"{run.out}/_staging/run={run.run_id}/households")
+    published = run.log.where("check IS NULL")
+    for table in (run.person_table(staged, published), run.household_table(households, published)):
+        above, found, below = table.select("welf_ppp_2021")._jdf.queryExecution().optimizedPlan().toString().partition("RebalancePartitions")
+        assert found and "welf_ppp_2021" in above and "welf_ppp_2021" not in below
+
+
+def test_gathered_rows_are_written_where_they_are(spark, tmp_path):
+    rows = spark.range(40, numPartitions=2).selectExpr("id", "'AAA' AS code", "CAST(2000 + id DIV 20 AS INT) AS year")
+    publish.write_partitioned(rows, str(tmp_path / "copy"), gathered=True)
+    assert len(list((tmp_path / "copy").glob("code=AAA/year=*/part-*.zstd.parquet"))) == 2
+    assert spark.read.parquet(str(tmp_path / "copy")).select(*rows.columns).exceptAll(rows).count() == 0
+
+
 def test_raw_intake_matches_sql(spark, root):
     got = M.intake_raw_surveys(spark, root)
     assert_same_rows(rows_of_spark(got.select("survey", "check", "persons")), rows_of_sql(duck(root), M.INTAKE_SQL))
