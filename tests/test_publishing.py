@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 import os
 
@@ -113,6 +114,14 @@ def test_exported_files_hold_only_columns_with_data(spark, tmp_path):
         assert sorted(map(str, lines)) == sorted(map(str, want))
 
 
+def test_compressed_exports_hold_the_same_lines(spark, tmp_path):
+    persons = spark.createDataFrame([("AAA", 2020, "x"), ("AAA", 2020, ""), ("BBB", 2019, "")], "code string, year int, a string").repartition(3)
+    publish.export_files(persons, str(tmp_path / "files"), compression="gzip")
+    lines = {d.name: [gzip.open(f, "rt").read().splitlines() for f in d.glob("*/part-*.gz")] for d in (tmp_path / "files").glob("code=*")}
+    assert {k: [sorted(x) for x in v] for k, v in lines.items()} == {
+        "code=AAA": [['{"code":"AAA","year":2020,"a":""}', '{"code":"AAA","year":2020,"a":"x"}']], "code=BBB": [['{"code":"BBB","year":2019}']]}
+
+
 def test_person_rows_are_gathered_before_columns_are_derived(spark, run):
     """Derived columns would double what a large run sends between machines."""
     staged = spark.read.parquet(f"{run.out}/_staging/run={run.run_id}/persons")
