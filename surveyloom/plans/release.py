@@ -84,7 +84,7 @@ class Release:
         run.schemas["cells"] = cells.schema
         for store in self.others:
             for table in SURVEY_TABLES:
-                publish.write_partitioned(run.published(table), f"{store}/{self.data}/{table}")
+                publish.write_partitioned(run.published(table), f"{store}/{self.data}/{table}", gathered=True)
             tables.variable_list.coalesce(1).write.parquet(f"{store}/{self.data}/dictionary")
 
         counts = self.added.select("code", "year", F.col("level").alias("kind"), F.col("obs").alias("n_rows")).union(
