@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
+from surveyloom.operators import conform
 from surveyloom.plans import gates as G
 from surveyloom.plans import households as H
 from surveyloom.plans import indicators as I
@@ -30,6 +31,20 @@ def test_column_availability_matches_pandas(spark, root):
     assert got == want
 
 
+def test_availability_of_a_wide_table_takes_a_few_numbers_per_group(spark):
+    """One number per column makes the groups of a wide table slow to update."""
+    text, number = [f"t{i}" for i in range(70)], [f"n{i}" for i in range(70)]
+    rows = spark.range(6).select((F.col("id") % 2).alias("file"), *[
+        F.when(F.col("id") == i % 6, F.lit("x" if i % 3 else "")).alias(c) for i, c in enumerate(text)], *[
+        F.when(F.col("id") == i % 7, F.lit(0)).alias(c) for i, c in enumerate(number)])
+    found = conform.column_availability(rows, by="file", skip=())
+    want = {(f, c): int(i % 6 % 2 == f and i % 3 > 0) for f in (0, 1) for i, c in enumerate(text)}
+    want |= {(f, c): int(i % 7 < 6 and i % 7 % 2 == f) for f in (0, 1) for i, c in enumerate(number)}
+    assert {(r["file"], r["column_name"]): r["has_data"] for r in found.collect()} == want
+    grouped = next(x for x in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate [" in x)
+    assert grouped.count(" AS ") <= 4
+
+
 def test_weighted_deciles_within_tolerance(spark, root):
     got = I.welfare_deciles_approx(spark, root).toPandas()
     rows = P.with_welfare(P.Tables(spark, root))
