@@ -31,6 +31,8 @@ LESSON_TASKS = 10_000
 LEAST_TURNS = 200
 STREAMS, STEPS = 128, 32
 RATE = 0.01
+# Documents scored together, and tokens whose outputs are worked out at once.
+TOGETHER, SCORED = 512, 8_192
 END = -1
 COUNT_WORDS = 4_000_000
 Parameters = dict[str, np.ndarray]
@@ -66,10 +68,11 @@ def step(p: Parameters, x: np.ndarray, h: np.ndarray, room: tuple[np.ndarray, ..
     gates, v, c, new = room
     np.matmul(p["state"].T, h, out=v)
     np.add(x[:2 * HIDDEN], v[:2 * HIDDEN], out=gates)
-    np.negative(gates, out=gates)
-    np.exp(gates, out=gates)
-    gates += 1
-    np.reciprocal(gates, out=gates)
+    # The logistic function, by way of tanh, which takes fewer passes.
+    gates *= 0.5
+    np.tanh(gates, out=gates)
+    gates *= 0.5
+    gates += 0.5
     np.multiply(gates[HIDDEN:], v[2 * HIDDEN:], out=c)
     c += x[2 * HIDDEN:]
     np.tanh(c, out=c)
@@ -99,29 +102,55 @@ def outputs(p: Parameters, h: np.ndarray, token: np.ndarray, grad: Parameters |
     order = np.argsort(token.astype(np.int16), kind="stable")
     place = np.empty_like(order)
     place[order] = np.arange(len(order))
-    token, h = token[order], np.take(h, order, axis=1)
+    token = token[order]
+    # A last row of ones takes the biases along in every product.
+    h = np.concatenate([np.take(h, order, axis=1), np.ones((1, len(order)), np.float32)])
+    by_class = np.concatenate([p["class"], p["class_bias"][None]])
+    by_word = np.concatenate([p["word"], p["word_bias"][:, None]], axis=1)
     group, row = np.divmod(token, PER_CLASS)
-    score, off = chosen(p["class"].T @ h + p["class_bias"][:, None], group, grad is not None)
+    score, off = chosen(by_class.T @ h, group, grad is not None)
     edges = np.searchsorted(group, np.arange(CLASSES + 1))
     spans = [(k, slice(edges[k], edges[k + 1])) for k in range(CLASSES) if edges[k] < edges[k + 1]]
     within = np.empty((PER_CLASS, edges[-1]), np.float32)
     for k, at in spans:
-        np.add(p["word"][k].T @ h[:, at], p["word_bias"][k][:, None], out=within[:, at])
+        np.matmul(by_word[k].T, h[:, at], out=within[:, at])
     inner, within_off = chosen(within, row[:edges[-1]], grad is not None)
     score[:edges[-1]] += inner
     if grad is None:
         return score[place], None
-    grad["class"] += h @ off.T
-    grad["class_bias"] += off.sum(axis=1)
+    found = h @ off.T
+    grad["class"] += found[:-1]
+    grad["class_bias"] += found[-1]
     slope = p["class"] @ off
+    found, part = np.zeros_like(by_word), np.empty((HIDDEN, edges[-1]), np.float32)
     for k, at in spans:
-        part = within_off[:, at]
-        grad["word"][k] += h[:, at] @ part.T
-        grad["word_bias"][k] += part.sum(axis=1)
-        slope[:, at] += p["word"][k] @ part
+        np.matmul(h[:, at], within_off[:, at].T, out=found[k])
+        np.matmul(p["word"][k], within_off[:, at], out=part[:, at])
+    grad["word"] += found[:, :-1]
+    grad["word_bias"] += found[:, -1]
+    slope[:, :edges[-1]] += part
     return score[place], np.take(slope, place, axis=1)
 
 
+def flat_columns(steps: np.ndarray) -> np.ndarray:
+    """The columns of all steps next to each other."""
+    return steps.transpose(1, 0, 2).reshape(steps.shape[1], -1)
+
+
+def summed(columns: np.ndarray, token: np.ndarray) -> np.ndarray:
+    """Sum of the columns of each token.  Tokens of a class are told apart by a product with zeros and ones."""
+    order = np.argsort(token.astype(np.int16), kind="stable")
+    columns, (group, place) = np.take(columns, order, axis=1), np.divmod(token[order], PER_CLASS)
+    mark = np.zeros((len(order), PER_CLASS), np.float32)
+    mark[np.arange(len(order)), place] = 1
+    edges = np.searchsorted(group, np.arange(CLASSES + 2))
+    total = np.zeros((len(columns), FREQUENT + 1), np.float32)
+    for k in np.flatnonzero(np.diff(edges)).tolist():
+        at, to = slice(edges[k], edges[k + 1]), slice(k * PER_CLASS, min((k + 1) * PER_CLASS, FREQUENT + 1))
+        np.matmul(columns[:, at], mark[at, :to.stop - to.start], out=total[:, to])
+    return total
+
+
 def train(p: Parameters, tokens: np.ndarray, passes: int = 1) -> Parameters:
     """Truncated backpropagation over parallel streams of text.
 
@@ -129,7 +158,7 @@ def train(p: Parameters, tokens: np.ndarray, passes: int = 1) -> Parameters:
     gradients stop at the window's start.  The last stream is filled up with document ends, so that no token is left out.
     Only what depends on the step before is worked out step by step; the rest is done for a whole window at once.
     """
-    p = {k: v.copy() for k, v in p.items()}
+    p = {k: v.copy() for k, v in p.items()} | {"input": p["input"].T.copy()}
     mean, square = ({k: np.zeros_like(v) for k, v in p.items()} for _ in range(2))
     end = FREQUENT - 1
     streams = max(1, min(STREAMS, len(tokens) // (STEPS * LEAST_TURNS)))
@@ -145,7 +174,7 @@ def train(p: Parameters, tokens: np.ndarray, passes: int = 1) -> Parameters:
             x, y = stream[at:min(at + STEPS, width)], stream[at + 1:at + STEPS + 1]
             flat, n = x.ravel(), len(x)
             seen = (x != end).astype(np.float32)
-            inputs = (p["input"] + p["bias"]).T.copy()
+            inputs = p["input"] + p["bias"][:, None]
             old, room = np.empty((n, HIDDEN, streams), np.float32), cell_arrays(n, streams)
             for i in range(n):
                 np.multiply(h, seen[i], out=old[i])
@@ -153,7 +182,7 @@ def train(p: Parameters, tokens: np.ndarray, passes: int = 1) -> Parameters:
             gates, v, c, states = room
             z, r, u = gates[:, :HIDDEN], gates[:, HIDDEN:], v[:, 2 * HIDDEN:]
             grad = {k: np.zeros_like(v) for k, v in p.items()}
-            _, back = outputs(p, states.transpose(1, 0, 2).reshape(HIDDEN, -1), y.ravel(), grad)
+            _, back = outputs(p, flat_columns(states), y.ravel(), grad)
             d = np.ascontiguousarray(back.reshape(HIDDEN, n, streams).transpose(1, 0, 2))
             # Derivatives of both gates and the candidate by the state they lead to.
             by_c = (1 - z) * (1 - c * c)
@@ -169,13 +198,11 @@ def train(p: Parameters, tokens: np.ndarray, passes: int = 1) -> Parameters:
                 later = p["state"] @ du[i]
                 later += d[i] * z[i]
                 later *= seen[i]
-            grad["state"] = (old @ du.transpose(0, 2, 1)).sum(axis=0)
-            np.multiply(d, by_c, out=du[:, 2 * HIDDEN:])
-            order = np.argsort(flat.astype(np.int16), kind="stable")
-            first = np.flatnonzero(np.diff(flat[order], prepend=-1))
-            by_input = np.add.reduceat(du.transpose(0, 2, 1).reshape(-1, 3 * HIDDEN).take(order, axis=0), first)
-            grad["input"][flat[order][first]] = by_input
-            grad["bias"] = by_input.sum(axis=0)
+            slopes = flat_columns(du)
+            grad["state"] = flat_columns(old) @ slopes.T
+            np.multiply(d.transpose(1, 0, 2), by_c.transpose(1, 0, 2), out=slopes.reshape(-1, n, streams)[2 * HIDDEN:])
+            grad["input"] = summed(slopes, flat)
+            grad["bias"] = grad["input"].sum(axis=1)
             turn += 1
             spread = (1 - 0.99**turn)**0.5
             for k, g in grad.items():
@@ -192,23 +219,32 @@ def train(p: Parameters, tokens: np.ndarray, passes: int = 1) -> Parameters:
                 np.divide(mean[k], g, out=g)
                 g *= RATE * spread / (1 - 0.9**turn)
                 p[k] -= g
-    return p
+    return p | {"input": p["input"].T.copy()}
 
 
 def log_likelihoods(p: Parameters, tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Natural log-probability of whole documents, whose tokens (ends included) lie between the n + 1 offsets.
 
-    All documents of a batch take each step together; their states last from the first token to the end.
+    Documents of like length take each step together, as many as leave their states in the processor's cache; states last
+    from the first token to the end.
     """
     length = np.diff(first)
     order = np.argsort(-length, kind="stable")
-    length, start = length[order], first[:-1][order]
-    total = np.zeros(len(order))
-    h = np.zeros((HIDDEN, len(order)), np.float32)
-    before = np.full(len(order), FREQUENT - 1)
+    result = np.zeros(len(order))
+    for at in range(0, len(order), TOGETHER):
+        some = order[at:at + TOGETHER]
+        result[some] = together(p, tokens, first[:-1][some], length[some])
+    return result
+
+
+def together(p: Parameters, tokens: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """`log_likelihoods` of documents in the order of their lengths, longest first."""
+    total = np.zeros(len(length))
+    h = np.zeros((HIDDEN, len(length)), np.float32)
+    before = np.full(len(length), FREQUENT - 1)
     inputs = np.ascontiguousarray((p["input"] + p["bias"]).T)
     # How many documents are longer than t tokens.
-    lasting = len(length) - np.searchsorted(length[::-1], np.arange(int(length[0]) if len(length) else 0), side="right")
+    lasting = len(length) - np.searchsorted(length[::-1], np.arange(int(length[0])), side="right")
     states, wanted, whose, held = [], [], [], 0
     for t, n in enumerate(lasting.tolist()):
         h = step(p, np.take(inputs, before[:n], axis=1), h[:, :n], cell_arrays(n))
@@ -217,13 +253,11 @@ def log_likelihoods(p: Parameters, tokens: np.ndarray, first: np.ndarray) -> np.
         wanted.append(before)
         whose.append(n)
         held += n
-        if held >= 32_768 or t == length[0] - 1:
+        if held >= SCORED or t == length[0] - 1:
             score, _ = outputs(p, np.concatenate(states, axis=1), np.concatenate(wanted))
             total[:whose[0]] += np.bincount(np.concatenate([np.arange(k) for k in whose]), score, minlength=whose[0])
             states, wanted, whose, held = [], [], [], 0
-    result = np.zeros(len(order))
-    result[order] = total
-    return result
+    return total
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -372,11 +406,14 @@ def score(spark: SparkSession, docs: DataFrame) -> DataFrame:
         rest = np.where(lexicon.output == FREQUENT, np.log10((lexicon.count + 0.1) / rest_total), 0.0)
         end = np.log10((frequent[-1] + 0.1) / total)
         for whole in batches:
-            tokens, lengths, sums = [], [], []
+            tokens, lengths, sums, rare, rare_counts = [], [], [], [], []
             for batch in batches_of(whole, 1):
                 words = Words(batch.column(1), lower=True)
                 flat, first, at, held = lexicon.tokens(words)
-                doc = np.repeat(np.arange(batch.num_rows), np.diff(words.first))[held]
+                doc = np.repeat(np.arange(batch.num_rows), np.diff(words.first))
+                rare.append(words.hash.view(np.int64)[~held])
+                rare_counts.append(np.bincount(doc[~held], minlength=batch.num_rows))
+                doc = doc[held]
                 tokens.append(flat)
                 lengths.append(np.diff(first))
                 sums.append(np.stack([np.bincount(doc, w, minlength=batch.num_rows) for w in (
@@ -386,22 +423,15 @@ def score(spark: SparkSession, docs: DataFrame) -> DataFrame:
             model = log_likelihoods(p, np.concatenate(tokens), np.append(0, np.cumsum(length))) / np.log(10)
             yield pa.RecordBatch.from_arrays(
                 [whole.column(0), whole.column(2), whole.column(3), pa.array(length, pa.int64()),
-                 pa.array((known + (frequent[-1] > 0)).astype(np.int64)), pa.array(base_score + end), pa.array(model + rest_score)],
-                ["doc_id", "held_out", "key", "n_tokens", "known", "base", "model"])
-
-    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in batches_of(whole, 0):
-                words = Words(batch.column(0), lower=True)
-                word = words.hash.view(np.int64)
-                out = ~lexicon.find(word)[1]
-                key = np.repeat(batch.column(1).to_numpy(), np.diff(words.first))[out]
-                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(word[out])], ["rare_key", "word"])
-
-    scored = docs.select("doc_id", "text", "held_out", "key").mapInArrow(
-        read, "doc_id long, held_out boolean, key long, n_tokens long, known long, base double, model double")
-    spelled = docs.select("text", "key").mapInArrow(rare, "rare_key long, word long")
-    copies = docs.groupBy("key").count().where("count > 1").select(F.col("key").alias("copied"), F.col("count").alias("copies"))
+                 pa.array((known + (frequent[-1] > 0)).astype(np.int64)), pa.array(base_score + end), pa.array(model + rest_score),
+                 pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(np.concatenate(rare_counts))), pa.int32()), pa.array(np.concatenate(rare)))],
+                ["doc_id", "held_out", "key", "n_tokens", "known", "base", "model", "rare"])
+
+    # Landed, so that the texts are read and scored once for both the scores and the rarer words.
+    scored = landed(spark, docs.select("doc_id", "text", "held_out", "key").mapInArrow(
+        read, "doc_id long, held_out boolean, key long, n_tokens long, known long, base double, model double, rare array<long>"), "document-scores")
+    spelled = scored.select(F.col("key").alias("rare_key"), F.explode("rare").alias("word"))
+    copies = scored.groupBy("key").count().where("count > 1").select(F.col("key").alias("copied"), F.col("count").alias("copies"))
     c = F.coalesce("c", F.lit(0)) + 0.1
     found = spelled.join(counts, "word", "left").groupBy("rare_key").agg(
         F.count("c").alias("rare_known"), F.sum(F.log10(c / total)).alias("rare_base"), F.sum(F.log10(c / rest_total)).alias("rare_model"))

@@ -71,3 +71,22 @@ def test_baseline_matches_word_counts(spark):
             held_out(row.doc_id), len(own), sum(counts[w] > 0 for w in own), n)
         assert row.base_score == pytest.approx(sum(math.log10((counts[w] + 0.1) / (n + 0.1 * (v + 1))) for w in own))
         assert row.score < 0
+
+
+def test_sums_by_token():
+    rng = np.random.default_rng(5)
+    token = np.array([0, 1024, 31, 32, 0, 1023, 0, 1024], np.int32)
+    columns = rng.normal(0, 1, (3, len(token))).astype(np.float32)
+    wanted = np.zeros((recurrent.FREQUENT + 1, 3))
+    np.add.at(wanted, token, columns.T)
+    assert recurrent.summed(columns, token) == pytest.approx(wanted.T, abs=1e-5)
+
+
+def test_words_met_in_the_join_count_like_held_ones(spark, monkeypatch):
+    texts = [(i, f"the the cat{i % 5} rare{i}") for i in range(30)] + [(30, None), (31, "new"), (3, "the the cat3 rare3")]
+    rows = spark.createDataFrame(texts, "doc_id long, text string")
+    found = lambda: sorted((r.doc_id, r.n_tokens, r.n_known, r.base_score) for r in recurrent.score(spark, rows).collect())
+    held = found()
+    monkeypatch.setattr(recurrent, "HELD_WORDS", 2)
+    for row, wanted in zip(found(), held, strict=True):
+        assert row == pytest.approx(wanted)
